@@ -53,3 +53,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """
     n = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_if_narrow(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores before heavy per-row work.
+
+    A scan with fewer partitions than cores is small (at most that many
+    file splits), so moving it once costs little and lets every core parse.
+    A scan that is already wide is returned unchanged: no shuffle at scale.
+    """
+    spark = df.sparkSession
+    target = partitions or spark.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import spread_if_narrow
 from ..operators import audits as A
 from ..operators import sketches as S
 from ..plans.transform import transform_postings
@@ -13,7 +14,7 @@ from .staging_jobs import PARSED_STAGED_SQL
 
 def staging_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of staged rows whose fields will not parse into useful values."""
-    return A.staging_parse_audit(tables(spark, tables_dir)("staged_postings"))
+    return A.staging_parse_audit(spread_if_narrow(tables(spark, tables_dir)("staged_postings")))
 
 
 def staging_rerun_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

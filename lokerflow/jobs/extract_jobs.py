@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import fresh_path, shared_dir
+from ..config import fresh_path, shared_dir, spread_if_narrow
 from ..functions.tokens import DEFAULT_HOST
 from ..operators import extraction as X
 from ..plans.extract import extract_postings as _extract, write_raw_batch
@@ -15,7 +15,7 @@ from .common import tables
 
 
 def _pages(spark, tables_dir) -> DataFrame:
-    return tables(spark, tables_dir)("posting_pages")
+    return spread_if_narrow(tables(spark, tables_dir)("posting_pages"))
 
 
 def listing_links(spark: SparkSession, tables_dir: str, keyword: str = "",
