@@ -51,7 +51,7 @@ def run_daily_load(spark: SparkSession, raw: DataFrame, geo: DataFrame, load_dat
 
     ``mode='append'`` (default) adds new postings under their dates and
     matches keys NULL-safely, so a rerun of the day adds nothing.
-    ``mode='replace_dates'`` is the original behaviour: the new rows
+    ``mode='replace_dates'`` is the legacy behaviour: the new rows
     replace whole date partitions and NULL key parts never match.
     """
     if null_safe is None:

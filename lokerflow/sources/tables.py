@@ -3,8 +3,8 @@
 Staging is partitioned by ``load_date`` and only ever appended to.  The
 postings table is partitioned by ``posting_date``; new rows are appended,
 or, in the replace mode, they replace the date partitions they carry
-(Spark's dynamic partition overwrite), which is how the original load
-behaves and why it loses stored rows.
+(Spark's dynamic partition overwrite), the legacy load mode, which is why
+it loses stored rows of those dates.
 """
 
 from __future__ import annotations
