@@ -49,8 +49,11 @@ SELECT {', '.join(_nt(c) for c in RAW_COLUMNS)}, load_date
 FROM staged_postings WHERE load_date = {LATEST_DAY_SQL}
 """
 
+# A CSV cannot tell '' from NULL, so an empty string comes back as NULL.
 EXPORT_POSTINGS_CSV_SQL = """
-SELECT job_titles, type_work, city, prov, lat, long, classification, company,
-       min_salary, max_salary, avg_salary, qualifications, posting_date
+SELECT NULLIF(job_titles, '') AS job_titles, NULLIF(type_work, '') AS type_work,
+       NULLIF(city, '') AS city, NULLIF(prov, '') AS prov, lat, long,
+       NULLIF(classification, '') AS classification, NULLIF(company, '') AS company,
+       min_salary, max_salary, avg_salary, NULLIF(qualifications, '') AS qualifications, posting_date
 FROM posting_history
 """
