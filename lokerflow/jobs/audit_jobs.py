@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import spread_if_narrow
+from ..functions.tokens import NA_TOKENS
 from ..operators import audits as A
 from ..operators import sketches as S
 from ..plans.transform import transform_postings
+from ..schemas import RAW_COLUMNS
 from .common import LATEST_DAY_SQL, day_filter, resolve_day, tables
 from .staging_jobs import PARSED_STAGED_SQL
 
@@ -17,6 +19,11 @@ def staging_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.staging_parse_audit(spread_if_narrow(tables(spark, tables_dir)("staged_postings")))
 
 
+def staging_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging day and raw column: NULL, empty and missing-value-token counts."""
+    return A.field_profile(tables(spark, tables_dir)("staged_postings"))
+
+
 def staging_rerun_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging days holding exact repeated rows (a run appended twice)."""
     return A.rerun_duplicates(tables(spark, tables_dir)("staged_postings"))
@@ -72,6 +79,17 @@ SELECT load_date, count(*) AS row_count,
 FROM parsed GROUP BY load_date
 """
 
+def _profile_sql() -> str:
+    other = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS if t != "")
+    parts = [f"""SELECT load_date, count(*) AS row_count, '{c}' AS column_name,
+  count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) FILTER (WHERE {c} = '') AS empty_count,
+  count(*) FILTER (WHERE {c} IN ({other})) AS token_count
+FROM staged_postings GROUP BY load_date""" for c in RAW_COLUMNS]
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_FIELD_PROFILE_SQL = _profile_sql()
+
 STAGING_RERUN_DUPLICATES_SQL = """
 WITH r AS (SELECT load_date, count(*) AS n FROM staged_postings
            GROUP BY load_date, job_titles, dates, location, type_work, classification, company,

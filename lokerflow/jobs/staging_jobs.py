@@ -12,7 +12,6 @@ their own names) stating the same result; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from ..operators import cleaning as C

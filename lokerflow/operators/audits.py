@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
-from ..functions.tokens import AGE_UNIT_SECONDS
-from ..schemas import POSTING_KEY
+from ..functions.tokens import AGE_UNIT_SECONDS, NA_TOKENS
+from ..schemas import POSTING_KEY, RAW_COLUMNS
 
 
 def _count_if(cond) -> F.Column:
@@ -75,3 +75,22 @@ def overwrite_loss(new_rows: DataFrame, postings: DataFrame) -> DataFrame:
     joined = new_counts.join(stored, new_counts["posting_date"].eqNullSafe(stored["posting_date"]), "left")
     return joined.select(new_counts["posting_date"], "new_rows",
                          F.coalesce(F.col("stored_rows"), F.lit(0).cast("long")).alias("lost_rows"))
+
+
+def field_profile(staged: DataFrame, columns=RAW_COLUMNS, tokens=NA_TOKENS) -> DataFrame:
+    """Per staging day and raw column: rows, NULLs, empty strings and other missing-value tokens.
+
+    One pass with conditional counts per column, then the small per-day
+    result is unpivoted to one row per (day, column).
+    """
+    other = [t for t in tokens if t != ""]
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    for c in columns:
+        col = F.col(c)
+        aggs += [_count_if(col.isNull()).alias(f"{c}__null"),
+                 _count_if(col == "").alias(f"{c}__empty"),
+                 _count_if(col.isin(other)).alias(f"{c}__token")]
+    wide = staged.groupBy("load_date").agg(*aggs)
+    parts = ", ".join(f"'{c}', `{c}__null`, `{c}__empty`, `{c}__token`" for c in columns)
+    return wide.select("load_date", "row_count", F.expr(
+        f"stack({len(columns)}, {parts}) AS (column_name, null_count, empty_count, token_count)"))

@@ -1,7 +1,7 @@
 """Explicit schemas of the raw batch, staging, postings and geo tables."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, FloatType, IntegerType,
+    ArrayType, DateType, DoubleType, FloatType, IntegerType,
     LongType, StringType, StructField, StructType,
 )
 
@@ -64,5 +64,5 @@ REJECT_SCHEMA = StructType([
 __all__ = [
     "RAW_COLUMNS", "RAW_SCHEMA", "STAGING_SCHEMA", "POSTING_COLUMNS",
     "POSTINGS_SCHEMA", "GEO_SCHEMA", "PAGES_SCHEMA", "POSTING_KEY",
-    "RECOMMENDATION_SCHEMA", "REJECT_SCHEMA", "BooleanType",
+    "RECOMMENDATION_SCHEMA", "REJECT_SCHEMA",
 ]

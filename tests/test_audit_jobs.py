@@ -12,6 +12,7 @@ from lokerflow.jobs import audit_jobs as J
 CASES = [
     (J.staging_parse_audit, J.STAGING_PARSE_AUDIT_SQL),
     (J.staging_rerun_duplicates, J.STAGING_RERUN_DUPLICATES_SQL),
+    (J.staging_field_profile, J.STAGING_FIELD_PROFILE_SQL),
     (J.late_staged_rows, J.LATE_STAGED_ROWS_SQL),
     (J.blocked_reposts, J.BLOCKED_REPOSTS_SQL),
     (J.overwrite_loss_preview, J.OVERWRITE_LOSS_PREVIEW_SQL),

@@ -1,7 +1,6 @@
 """Physical plans: pushdown, pruning, broadcasts, and Python only in the HTML step."""
 
 import io
-import os
 from contextlib import redirect_stdout
 
 from lokerflow.jobs import audit_jobs, report_jobs, staging_jobs

@@ -3,10 +3,9 @@
 import os
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from lokerflow.functions import parsing as P
-from lokerflow.jobs import report_jobs, staging_jobs
+from lokerflow.jobs import report_jobs
 from lokerflow.operators import cleaning as C
 from lokerflow.operators.reports import classification_trend_wide, report_rows
 
@@ -86,3 +85,16 @@ def test_golden_values(spark):
         ("2025-06-09", None, None, 75, 9, 42, None, None, True),
         (None, "A", "B", 4000000, 6000001, 5000000, "", "", False),
     ]
+
+
+def test_noise_drop_number_parse_and_projection(spark):
+    """Made-up rows: noise is a substring match and NULL text is noise."""
+    from lokerflow.operators.cleaning import drop_noise, select_postings
+    from lokerflow.schemas import POSTING_COLUMNS
+    df = spark.createDataFrame([("Able to showcase work",), ("Excel; SQL",), (None,), ("Berapa gaji?",)], "qualifications string")
+    assert [r[0] for r in drop_noise(df).collect()] == ["Excel; SQL"]
+    nums = spark.createDataFrame([("1,234,567",), ("12.5",), ("x",), (None,)], "t string")
+    assert [r[0] for r in nums.select(P.parse_number("t")).collect()] == [1234567.0, 12.5, None, None]
+    wide = spark.createDataFrame([tuple([None] * 13) + (1,)],
+                                 ", ".join(f"{c} string" for c in POSTING_COLUMNS) + ", extra int")
+    assert select_postings(wide).columns == POSTING_COLUMNS
