@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
 from ..functions.tokens import DEFAULT_HOST
 from ..operators import extraction as X
 from ..sources.csv_files import write_csv
@@ -37,10 +38,13 @@ def extract_postings(pages: DataFrame, keyword: str = "", host: str = DEFAULT_HO
     ``scraped_at`` stamps the whole batch; without it the batch takes the
     latest fetch time of its listing pages, the moment the run saw them.
     """
+    shared_dir(pages.sparkSession)
     listings = X.listing_pages(pages, keyword, host)
-    cards = X.job_cards(listings)
+    # Each parse runs once per run: the cards and the paired detail fields feed
+    # both the postings and the rejects, so they are checkpointed after parsing.
+    cards = X.job_cards(listings).checkpoint(eager=True)
     followed = X.follow_links(X.card_links(cards), pages)
-    paired = X.follow_with_fields(followed, pages)
+    paired = X.follow_with_fields(followed, pages).checkpoint(eager=True)
     stamp = F.lit(scraped_at) if scraped_at is not None else listing_fetch_time(listings)
     postings = X.complete_postings(paired, stamp)
     return Extracted(postings, X.rejects(cards, pages, paired))
