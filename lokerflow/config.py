@@ -14,11 +14,11 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder that every executor can reach, taken from ``spark.checkpoint.dir``.
+    """Folder that every executor can reach, taken from the session's checkpoint setting.
 
-    On a cluster this setting names shared storage (HDFS, object store).
-    When it is unset, as in a local test session, a fresh local folder is
-    created and registered as the checkpoint directory.
+    On a cluster ``spark.checkpoint.dir`` names shared storage (HDFS, object
+    store).  When no checkpoint folder is set, as in a local test session, a
+    fresh local folder is created and registered as the checkpoint directory.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -28,11 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
             base = None
     if not base:
         base = tempfile.mkdtemp(prefix="lokerflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        try:
-            spark.sparkContext.setCheckpointDir(base)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return base.rstrip("/")
 
 
