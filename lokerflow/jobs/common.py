@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.tokens import NA_TOKENS
 from ..sources.tables import read_table
 
 
@@ -35,3 +36,11 @@ def resolve_day(staged: DataFrame, load_date=None):
 
 # SQL fragment naming the most recent staging day, used by the reference SQL.
 LATEST_DAY_SQL = "(SELECT max(load_date) FROM staged_postings)"
+
+# The missing-value tokens as a SQL list, for the reference SQL texts.
+TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+
+def nulled_sql(c: str) -> str:
+    """SQL select item: column ``c`` with missing-value tokens made NULL, keeping its name."""
+    return f"CASE WHEN {c} IN ({TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"

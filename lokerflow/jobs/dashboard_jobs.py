@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.reports import EVERYTHING, Selection
 from ..plans.dashboard import dashboard_reports as _dashboard, saved_filter_kpis
-from .common import tables
-from .report_jobs import _TOKENS_SQL
+from .common import TOKENS_SQL, tables
 
 
 def dashboard_reports(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
@@ -33,13 +32,13 @@ def reports_for_saved_filters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 REPORTS_FOR_SAVED_FILTERS_SQL = f"""
 WITH r AS (
-  SELECT CASE WHEN job_titles IN ({_TOKENS_SQL}) THEN NULL ELSE job_titles END AS job_titles,
+  SELECT CASE WHEN job_titles IN ({TOKENS_SQL}) THEN NULL ELSE job_titles END AS job_titles,
          prov, classification,
-         CASE WHEN company IN ({_TOKENS_SQL}) THEN NULL ELSE company END AS company,
+         CASE WHEN company IN ({TOKENS_SQL}) THEN NULL ELSE company END AS company,
          min_salary, max_salary, avg_salary
   FROM posting_history
-  WHERE prov IS NOT NULL AND prov NOT IN ({_TOKENS_SQL})
-    AND classification IS NOT NULL AND classification NOT IN ({_TOKENS_SQL})),
+  WHERE prov IS NOT NULL AND prov NOT IN ({TOKENS_SQL})
+    AND classification IS NOT NULL AND classification NOT IN ({TOKENS_SQL})),
 m AS (
   SELECT f.filter_id, f.salary_lo, f.salary_hi, r.*
   FROM report_filters f JOIN r

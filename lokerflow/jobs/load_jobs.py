@@ -9,9 +9,7 @@ from ..operators.cleaning import nulls_from_tokens
 from ..schemas import POSTINGS_SCHEMA, RAW_COLUMNS
 from ..sources.csv_files import CSV_READ_OPTIONS, export_postings
 from ..sources.tables import append_staging, read_staging
-from .common import day_filter, resolve_day, tables
-from .report_jobs import _TOKENS_SQL
-from .common import LATEST_DAY_SQL
+from .common import LATEST_DAY_SQL, day_filter, nulled_sql, resolve_day, tables
 
 
 def load_staging_day(spark: SparkSession, tables_dir: str, load_date=None,
@@ -40,12 +38,8 @@ def export_postings_csv(spark: SparkSession, tables_dir: str, export_root: str |
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-def _nt(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
-
-
 LOAD_STAGING_DAY_SQL = f"""
-SELECT {', '.join(_nt(c) for c in RAW_COLUMNS)}, load_date
+SELECT {', '.join(nulled_sql(c) for c in RAW_COLUMNS)}, load_date
 FROM staged_postings WHERE load_date = {LATEST_DAY_SQL}
 """
 

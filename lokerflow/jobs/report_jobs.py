@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.tokens import NA_TOKENS
 from ..operators import reports as R
 from ..operators.reports import EVERYTHING, Selection
-from .common import tables
+from .common import TOKENS_SQL, nulled_sql, tables
 
 
 def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,20 +155,13 @@ def postings_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the default selection.
 
-_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
-
-
-def _nt(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
-
-
 SELECTED_ROWS_SQL = f"""
 selected AS (
-  SELECT {_nt('job_titles')}, {_nt('type_work')}, {_nt('city')}, prov, lat, long, classification,
-         {_nt('company')}, min_salary, max_salary, avg_salary, {_nt('qualifications')}, posting_date
+  SELECT {nulled_sql('job_titles')}, {nulled_sql('type_work')}, {nulled_sql('city')}, prov, lat, long, classification,
+         {nulled_sql('company')}, min_salary, max_salary, avg_salary, {nulled_sql('qualifications')}, posting_date
   FROM posting_history
-  WHERE prov IS NOT NULL AND prov NOT IN ({_TOKENS_SQL})
-    AND classification IS NOT NULL AND classification NOT IN ({_TOKENS_SQL})
+  WHERE prov IS NOT NULL AND prov NOT IN ({TOKENS_SQL})
+    AND classification IS NOT NULL AND classification NOT IN ({TOKENS_SQL})
 ),
 report_rows AS (SELECT * FROM selected WHERE avg_salary IS NOT NULL)
 """
@@ -178,10 +170,10 @@ FILTER_REPORT_ROWS_SQL = "WITH " + SELECTED_ROWS_SQL + "SELECT * FROM report_row
 
 REPORT_FACETS_SQL = f"""
 SELECT DISTINCT 'prov' AS facet, prov AS value FROM posting_history
-WHERE prov IS NOT NULL AND prov NOT IN ({_TOKENS_SQL})
+WHERE prov IS NOT NULL AND prov NOT IN ({TOKENS_SQL})
 UNION
 SELECT DISTINCT 'classification', classification FROM posting_history
-WHERE classification IS NOT NULL AND classification NOT IN ({_TOKENS_SQL})
+WHERE classification IS NOT NULL AND classification NOT IN ({TOKENS_SQL})
 """
 
 REPORT_HAS_ROWS_SQL = "WITH " + SELECTED_ROWS_SQL + "SELECT count(*) > 0 AS has_rows FROM selected"
