@@ -38,10 +38,19 @@ def age_unit(dates) -> Column:
     return F.lower(F.regexp_extract(_col(dates), r"Posted \d+\s+(\w+)", 1))
 
 
+# A scrape time as written by the extract job: 'yyyy-MM-dd HH:mm:ss'.
+SCRAPE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
 def scrape_timestamp(scraped_at) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' wall-clock text as TIMESTAMP_NTZ; NULL if unreadable."""
-    ts = F.try_to_timestamp(_col(scraped_at), F.lit("yyyy-MM-dd HH:mm:ss"))
-    return ts.cast("timestamp_ntz")
+    """'yyyy-MM-dd HH:mm:ss' wall-clock text as TIMESTAMP_NTZ; NULL if unreadable.
+
+    Built from the captured fields, so no session time zone (or its
+    daylight-saving gaps) can move the time.
+    """
+    c = _col(scraped_at)
+    fields = [F.regexp_extract(c, SCRAPE_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    return F.try_make_timestamp_ntz(*fields)
 
 
 def age_seconds(value, unit, unit_seconds: Mapping[str, int] = AGE_UNIT_SECONDS,
