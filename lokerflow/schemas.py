@@ -44,7 +44,7 @@ GEO_SCHEMA = StructType([
     StructField("long", DoubleType(), True),
 ])
 
-PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp, http_status int, html string"
+PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string"
 
 POSTING_KEY = ["job_titles", "company"]
 
