@@ -135,11 +135,21 @@ def salary_midpoint(lo, hi) -> Column:
     return F.floor((_col(lo).cast("long") + _col(hi).cast("long")) / 2).cast("int")
 
 
+def letters_only(c) -> Column:
+    """Lower-case; every character outside a-z and space becomes a space; trimmed."""
+    return F.trim(F.regexp_replace(F.lower(_col(c)), r"[^a-z ]", " "))
+
+
+def collapse_spaces(c) -> Column:
+    """Every whitespace run as one space, trimmed."""
+    return F.trim(F.regexp_replace(_col(c), r"\s+", " "))
+
+
 def clean_text(c) -> Column:
-    """Lower-case, every run of characters outside a-z as one space, trimmed.
+    """``collapse_spaces(letters_only(c))`` in one regular-expression pass.
 
-    Equivalent to replacing each non-letter with a space and then
-    collapsing whitespace, fused into one regular expression pass.
+    Lower-cases, turns every run of characters outside a-z into one space
+    and trims.
     """
     return F.trim(F.regexp_replace(F.lower(_col(c)), r"[^a-z]+", " "))
 
@@ -169,6 +179,11 @@ def parse_number(c) -> Column:
     return F.regexp_replace(_col(c).cast("string"), ",", "").try_cast("double")
 
 
+def parse_date(c) -> Column:
+    """ISO 'yyyy-MM-dd' text (or a date) to DATE; NULL when unreadable."""
+    return F.try_to_date(_col(c).cast("string"), "yyyy-MM-dd")
+
+
 def date_label(d) -> Column:
     """Day-month-year label, e.g. 09-07-2025."""
     return F.date_format(_col(d), "dd-MM-yyyy")

@@ -84,7 +84,7 @@ def facet_values(postings: DataFrame) -> DataFrame:
     provs = rows.select(F.lit("prov").alias("facet"), F.col("prov").alias("value")).where("value IS NOT NULL")
     cats = rows.select(F.lit("classification").alias("facet"),
                        F.col("classification").alias("value")).where("value IS NOT NULL")
-    return provs.union(cats).distinct().orderBy("facet", "value")
+    return sort_by_key(provs.union(cats).distinct(), "facet", "value")
 
 
 def has_rows(selected: DataFrame) -> DataFrame:
@@ -119,8 +119,17 @@ def count_by_province(rows: DataFrame) -> DataFrame:
     return rows.where("prov IS NOT NULL").groupBy("prov").agg(F.count(F.lit(1)).alias("job_count"))
 
 
+def province_coordinates(rows: DataFrame) -> DataFrame:
+    """Distinct (prov, lat, long) of the rows; a province stored at two places gives two."""
+    return rows.where("prov IS NOT NULL").select("prov", "lat", "long").distinct()
+
+
 def province_map(rows: DataFrame, scale: int = MARKER_SCALE) -> DataFrame:
-    """Distinct (prov, lat, long) points, each with its province's row count."""
+    """Distinct (prov, lat, long) points, each with its province's row count.
+
+    One aggregate by point, then the province total over the (small)
+    aggregated points, instead of a join of two aggregates.
+    """
     points = rows.where("prov IS NOT NULL").groupBy("prov", "lat", "long").agg(F.count(F.lit(1)).alias("n"))
     per_prov = Window.partitionBy("prov")
     return (points.withColumn("job_count", F.sum("n").over(per_prov))
@@ -136,7 +145,7 @@ def daily_postings(rows: DataFrame) -> DataFrame:
     return (rows.where("posting_date IS NOT NULL").groupBy("posting_date")
             .agg(F.count(F.lit(1)).alias("total_postings"))
             .withColumn("posting_date_label", P.date_label("posting_date"))
-            .orderBy("posting_date"))
+            .transform(lambda df: sort_by_key(df, "posting_date")))
 
 
 def distinct_daily_totals(daily: DataFrame) -> DataFrame:
@@ -175,25 +184,38 @@ def _total_scalar(df: DataFrame, col: str) -> Column:
     return df.agg(F.sum(col)).scalar()
 
 
+def sort_by_key(df: DataFrame, *cols: str) -> DataFrame:
+    """Ascending order on the given columns (facet lists, trends)."""
+    return df.orderBy(*cols)
+
+
+def rank_by_count(df: DataFrame, count_col: str, key: str) -> DataFrame:
+    """Descending count; the key breaks ties so the order is total."""
+    return df.orderBy(F.desc(count_col), F.asc(key))
+
+
+def count_by_work_type(rows: DataFrame) -> DataFrame:
+    """Rows per non-NULL work type."""
+    return rows.where("type_work IS NOT NULL").groupBy("type_work").agg(F.count(F.lit(1)).alias("count"))
+
+
 def work_type_share(rows: DataFrame) -> DataFrame:
     """Rows per work type and their percentage, two decimals, halves to even."""
-    counts = rows.where("type_work IS NOT NULL").groupBy("type_work").agg(F.count(F.lit(1)).alias("count"))
+    counts = count_by_work_type(rows)
     total = _total_scalar(counts, "count")
     pct = counts["count"].cast("double") / total.cast("double") * 100.0
-    return (counts.withColumn("percent", P.round_half_even_2(pct))
-            .orderBy(F.desc("count"), F.asc("type_work")))
+    return rank_by_count(counts.withColumn("percent", P.round_half_even_2(pct)), "count", "type_work")
 
 
 def count_by_classification(rows: DataFrame) -> DataFrame:
-    return (rows.where("classification IS NOT NULL").groupBy("classification")
-            .agg(F.count("job_titles").alias("job_titles"))
-            .orderBy(F.desc("job_titles"), F.asc("classification")))
+    counts = rows.where("classification IS NOT NULL").groupBy("classification").agg(
+        F.count("job_titles").alias("job_titles"))
+    return rank_by_count(counts, "job_titles", "classification")
 
 
 def count_by_company(rows: DataFrame) -> DataFrame:
-    return (rows.where("company IS NOT NULL").groupBy("company")
-            .agg(F.count(F.lit(1)).alias("job_count"))
-            .orderBy(F.desc("job_count"), F.asc("company")))
+    counts = rows.where("company IS NOT NULL").groupBy("company").agg(F.count(F.lit(1)).alias("job_count"))
+    return rank_by_count(counts, "job_count", "company")
 
 
 def count_by_province_classification(rows: DataFrame) -> DataFrame:

@@ -98,3 +98,25 @@ def test_noise_drop_number_parse_and_projection(spark):
     wide = spark.createDataFrame([tuple([None] * 13) + (1,)],
                                  ", ".join(f"{c} string" for c in POSTING_COLUMNS) + ", extra int")
     assert select_postings(wide).columns == POSTING_COLUMNS
+
+
+def test_fused_cleaning_equals_its_two_steps(spark, sf_small):
+    staged = spark.read.parquet(os.path.join(sf_small, "staged_postings.parquet"))
+    rows = staged.select(P.clean_text("qualifications").alias("a"),
+                         P.collapse_spaces(P.letters_only("qualifications")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+
+
+def test_named_report_steps(spark, sf_small):
+    from lokerflow.operators import reports as R
+    postings = spark.read.parquet(os.path.join(sf_small, "posting_history.parquet"))
+    rows = R.report_rows(postings)
+    coords = R.province_coordinates(rows).collect()
+    assert len(coords) == len({(r.prov, r.lat, r.long) for r in coords})
+    counts = R.count_by_work_type(rows)
+    assert counts.agg({"count": "sum"}).first()[0] == rows.where("type_work IS NOT NULL").count()
+    ranked = [r["count"] for r in R.rank_by_count(counts, "count", "type_work").collect()]
+    assert ranked == sorted(ranked, reverse=True)
+    dates = spark.createDataFrame([("2025-07-09",), ("bad",), (None,)], "d string")
+    assert [r[0] and r[0].isoformat() for r in dates.select(P.parse_date("d")).collect()] == \
+        ["2025-07-09", None, None]
