@@ -12,10 +12,12 @@ version, which is the one readers use.
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import StructType
 
 from ..functions.tokens import NA_TOKENS
@@ -74,22 +76,28 @@ def export_postings(postings: DataFrame, export_root: str) -> str:
     Every task writes its own part file, so the export runs in parallel;
     the version folder as a whole is the export.
     """
-    version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    # UTC time to the microsecond first, so names sort in the order exports were made.
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{export_root.rstrip('/')}/export-{version}"
     write_csv(postings.select(*POSTINGS_SCHEMA.fieldNames()), path)
     return path
 
 
 def latest_export(spark: SparkSession, export_root: str) -> str | None:
-    """Path of the newest export version under ``export_root`` (None if none)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(export_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
+    """Path of the newest committed export version under ``export_root`` (None if none).
+
+    Lists the versions' committed part files with the ``binaryFile`` source
+    (only the path column, so no file is read); files of an unfinished
+    write stay hidden under ``_temporary`` and are not listed.
+    """
+    root = export_root.rstrip("/")
+    try:
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+                 .load(f"{root}/export-*").select("path"))
+        newest = files.agg(F.max(F.regexp_extract("path", r"/(export-[^/]+)/[^/]*$", 1))).first()[0]
+    except AnalysisException:
         return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root)
-                   if s.isDirectory() and s.getPath().getName().startswith("export-"))
-    return f"{export_root.rstrip('/')}/{names[-1]}" if names else None
+    return f"{root}/{newest}" if newest else None
 
 
 def read_postings_export(spark: SparkSession, path: str) -> DataFrame:
