@@ -55,14 +55,17 @@ def kpi_labels(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING
 
 
 def count_by_province(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Rows per province of a selection, the figure behind the map."""
     return R.count_by_province(_rows(spark, tables_dir, sel))
 
 
 def province_map(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Map points of a selection: coordinates, row count and marker radius per province point."""
     return R.province_map(_rows(spark, tables_dir, sel))
 
 
 def map_center(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Plain average of the map points' coordinates."""
     return R.map_center(province_map(spark, tables_dir, sel))
 
 
@@ -72,67 +75,82 @@ def provinces_without_coordinates(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def daily_postings(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Stored provinces the province table cannot place, with row counts."""
     return R.daily_postings(_rows(spark, tables_dir, sel))
 
 
 def distinct_daily_totals(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Rows per posting day of a selection, with the day-month-year label."""
     return R.distinct_daily_totals(daily_postings(spark, tables_dir, sel))
 
 
 def peak_posting_day(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Number of different daily totals, which sizes the chart's count axis."""
     return R.peak_posting_day(daily_postings(spark, tables_dir, sel))
 
 
 def daily_by_classification(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Busiest posting day of a selection (the earliest on a tie)."""
     return R.daily_by_classification(_rows(spark, tables_dir, sel))
 
 
 def classification_trend_wide(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Rows per posting day and category of a selection."""
     return R.classification_trend_wide(_rows(spark, tables_dir, sel))
 
 
 def work_type_share(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Category trend as one row per day and one count column per category."""
     return R.work_type_share(_rows(spark, tables_dir, sel))
 
 
 def count_by_classification(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Rows per work type and their percentage of the selection."""
     return R.count_by_classification(_rows(spark, tables_dir, sel))
 
 
 def count_by_company(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Titled rows per category of a selection, largest first."""
     return R.count_by_company(_rows(spark, tables_dir, sel))
 
 
 def count_by_province_classification(spark: SparkSession, tables_dir: str,
                                      sel: Selection = EVERYTHING) -> DataFrame:
+    """Rows per company of a selection, largest first."""
     return R.count_by_province_classification(_rows(spark, tables_dir, sel))
 
 
 def mean_salary_by_company(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Titled rows per province and category of a selection."""
     return R.mean_salary_by(_rows(spark, tables_dir, sel), "company")
 
 
 def mean_salary_by_province(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
+    """Mean midpoint salary and titled rows per company of a selection."""
     return R.mean_salary_by(_rows(spark, tables_dir, sel), "prov")
 
 
 def mean_salary_by_classification(spark: SparkSession, tables_dir: str,
                                   sel: Selection = EVERYTHING) -> DataFrame:
+    """Mean midpoint salary and titled rows per province of a selection."""
     return R.mean_salary_by(_rows(spark, tables_dir, sel), "classification")
 
 
 def top_paying_companies(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING,
                          k: int = 5) -> DataFrame:
+    """Mean midpoint salary and titled rows per category of a selection."""
     return R.top_paying(_rows(spark, tables_dir, sel), "company", k)
 
 
 def top_paying_provinces(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING,
                          k: int = 5) -> DataFrame:
+    """The k companies with the highest mean midpoint salary."""
     return R.top_paying(_rows(spark, tables_dir, sel), "prov", k)
 
 
 def top_paying_classifications(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING,
                                k: int = 5) -> DataFrame:
+    """The k provinces with the highest mean midpoint salary."""
     return R.top_paying(_rows(spark, tables_dir, sel), "classification", k)
 
 
