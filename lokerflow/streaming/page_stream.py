@@ -47,8 +47,8 @@ def streaming_postings(cards_src: DataFrame, details_src: DataFrame, scraped_at:
         links = X.card_links(listings.select("page_id", "url", "html")
                              .mapInPandas(html_parse.card_batches, X.CARD_SCHEMA)) \
             .select(F.col("page_id").alias("card_page_id"), "pos", "link")
-        details = details_in.select("page_id", "url", "html").mapInPandas(
-            html_parse.detail_url_batches, DETAIL_URL_SCHEMA)
+        details = X.with_qualifications(details_in.select("page_id", "url", "html").mapInPandas(
+            html_parse.detail_url_batches, DETAIL_URL_SCHEMA))
         paired = links.join(details, links["link"] == details["url"], "inner")
     else:
         links = (X.card_links(listings.mapInPandas(html_parse.card_batches_timed,
@@ -56,8 +56,8 @@ def streaming_postings(cards_src: DataFrame, details_src: DataFrame, scraped_at:
                  .select(F.col("page_id").alias("card_page_id"), "pos", "link",
                          F.col("fetched_at").alias("card_fetched_at"))
                  .withWatermark("card_fetched_at", hold_for))
-        details = (details_in.mapInPandas(html_parse.detail_url_batches_timed,
-                                          DETAIL_URL_SCHEMA + ", fetched_at timestamp")
+        details = (X.with_qualifications(details_in.mapInPandas(html_parse.detail_url_batches_timed,
+                                                                DETAIL_URL_SCHEMA + ", fetched_at timestamp"))
                    .withColumnRenamed("fetched_at", "detail_fetched_at")
                    .withWatermark("detail_fetched_at", hold_for))
         window = F.expr(f"INTERVAL {hold_for}")
