@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..operators.reports import EVERYTHING, Selection
+from ..operators.sketches import quantiles_by
 from .common import TOKENS_SQL, nulled_sql, tables
 
 
@@ -166,6 +167,17 @@ def preview_postings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
     return R.preview(_postings(spark, tables_dir), n, order)
 
 
+def salary_distribution_by_category(spark: SparkSession, tables_dir: str,
+                                    sel: Selection = EVERYTHING) -> DataFrame:
+    """Quantiles (10th to 90th) of known midpoint salaries per category of a selection.
+
+    Unknown salaries are stored as 0, so they are left out here rather than
+    dragging every quantile down.
+    """
+    rows = _rows(spark, tables_dir, sel).where((F.col("avg_salary") > 0) & F.col("classification").isNotNull())
+    return quantiles_by(rows, "classification", "avg_salary")
+
+
 def postings_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(job_titles, company) pairs stored more than once."""
     return R.key_audit(_postings(spark, tables_dir))

@@ -56,3 +56,20 @@ def heavy_hitters(df: DataFrame, col: str, k: int = 20, min_share: float = 0.025
                          "total")
             .where(F.col("est_rows") >= F.lit(min_share) * F.col("total"))
             .drop("total"))
+
+
+# Quantiles reported by the salary distribution.
+SALARY_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def quantiles_by(df: DataFrame, group: str, col: str, probabilities=SALARY_QUANTILES,
+                 accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of ``col`` per ``group`` (rank error about 1/accuracy of the rows).
+
+    ``percentile_approx`` keeps a fixed-size summary per group and task and
+    merges them, so a hot group costs no more memory than a small one.
+    """
+    q = F.percentile_approx(col, list(probabilities), accuracy)
+    out = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    names = [f"p{int(round(p * 100)):02d}" for p in probabilities]
+    return out.select(group, "n", *[F.col("q")[i].alias(name) for i, name in enumerate(names)])

@@ -45,3 +45,22 @@ def test_matches_reference_sql(spark, duck, folder, job, sql):
     got = rows_of_spark(job(spark, tables_dir))
     want = rows_of_duck(duck(tables_dir), sql)
     assert_same_rows(got, want, job.__name__)
+
+
+def test_salary_quantiles_are_data_values_of_the_right_rank(spark, duck, sf_mid):
+    got = {r.classification: r for r in J.salary_distribution_by_category(spark, sf_mid).collect()}
+    rows = duck(sf_mid).execute(
+        f"WITH {J.SELECTED_ROWS_SQL} SELECT classification, list(avg_salary) FROM report_rows "
+        "WHERE avg_salary > 0 GROUP BY classification").fetchall()
+    assert set(got) == {c for c, _ in rows}
+    for cat, values in rows:
+        values = sorted(values)
+        n = len(values)
+        r = got[cat]
+        assert r.n == n
+        for p, v in ((0.1, r.p10), (0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            assert v in values
+            below = sum(x < v for x in values) / n
+            at_most = sum(x <= v for x in values) / n
+            eps = 1 / 10_000 + 1 / n
+            assert below <= p + eps and at_most >= p - eps, (cat, p, v)
