@@ -135,12 +135,11 @@ def strata(stats: DataFrame, least_rows: int = LEAST_ROWS) -> DataFrame:
     counts = stats.where("not base_failed").groupBy("lang", "source").count()
     own = F.col("count") >= least_rows
     by_lang = (counts.where(~own).groupBy("lang").agg(F.sum("count").alias("lang_rows")))
-    rest = by_lang.where(F.col("lang_rows") < least_rows).agg(F.sum("lang_rows").alias("rest_rows"))
-    named = (counts.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
-             .join(F.broadcast(rest)))
+    rest = by_lang.where(F.col("lang_rows") < least_rows).agg(F.sum("lang_rows")).first()[0] or 0
+    named = counts.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
     return named.select("lang", "source", F.when(own, F.to_json(F.array("lang", "source")))
                         .when(F.col("lang_rows") >= least_rows, F.to_json(F.array("lang")))
-                        .when(F.col("rest_rows") >= least_rows, F.lit("[]")).alias("stratum"))
+                        .when(F.lit(rest >= least_rows), F.lit("[]")).alias("stratum"))
 
 
 def outlier_model(stats: DataFrame) -> DataFrame:
