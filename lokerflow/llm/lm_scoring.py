@@ -39,6 +39,9 @@ CHUNK = 1 << 15
 STEP = 512  # examples in one training step
 # Parameters travel in pieces of this many numbers.
 PIECE = 1 << 15
+# Results that are added up together on the way to the average.
+BRANCHES = 64
+_SUM_SCHEMA = "piece int, branch long, weight double, numbers binary"
 SHAPES = {"context": (len(SIDES), UNITS + 1, WIDTH), "class_out": (UNITS // CLASS, WIDTH),
           "class_bias": (UNITS // CLASS,), "word_out": (UNITS // CLASS, CLASS, WIDTH), "word_bias": (UNITS // CLASS, CLASS)}
 
@@ -61,7 +64,8 @@ def vocabulary(texts: DataFrame) -> list[str]:
             yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], names=["word", "n"])
 
     counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    best = stored(counts.orderBy(F.desc("n"), "word").limit(WORDS), "vocabulary")  # merged in a task, not here
+    return [r["word"] for r in best.orderBy(F.desc("n"), "word").collect()]
 
 
 def _units(words: pa.Array, known: pa.Array) -> np.ndarray:
@@ -193,10 +197,6 @@ def _added(part: pd.DataFrame) -> pd.DataFrame:
                          "weight": [part["weight"].sum()], "numbers": [total.tobytes()]})
 
 
-BRANCHES = 64
-_SUM_SCHEMA = "piece int, branch long, weight double, numbers binary"
-
-
 def _round(examples: DataFrame, network: Network, rate: float) -> Network:
     """Train on every task's share from the same start, and average by number of examples."""
     start = examples.sparkSession.sparkContext.broadcast(network.flat())
@@ -218,8 +218,7 @@ def _round(examples: DataFrame, network: Network, rate: float) -> Network:
 
     found = examples.mapInArrow(train, _SUM_SCHEMA)
     for _ in range(2):  # add up in branches first, so that no task gathers all results
-        found = found.withColumn("branch", F.col("branch") % (BRANCHES * BRANCHES)).groupBy(
-            "piece", F.floor(F.col("branch") / BRANCHES)).applyInPandas(_added, _SUM_SCHEMA)
+        found = found.groupBy("piece", F.floor(F.col("branch") / BRANCHES)).applyInPandas(_added, _SUM_SCHEMA)
     rows = found.groupBy("piece").applyInPandas(_added, _SUM_SCHEMA).orderBy("piece").collect()
     if not rows:
         return network
