@@ -8,17 +8,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
-# Default row bound under which a join side is shipped to every executor.
+# Default bounds under which a join side is shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder that every executor can reach, taken from the session's checkpoint setting.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage (HDFS, object
-    store).  When no checkpoint folder is set, as in a local test session, a
-    fresh local folder is created and registered as the checkpoint directory.
+    store), and a session without it is refused.  A local session, whose
+    executors run in one process, may leave it out: then a fresh temporary
+    folder is created and registered as the checkpoint directory.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -27,6 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="lokerflow-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
@@ -39,17 +45,27 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lokerflow/{name}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+             max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether the rows, counted and measured, stay under both bounds."""
+    width = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        if not isinstance(field.dataType, NumericType):
+            cell = F.col(f"`{field.name}`")
+            text = cell if isinstance(field.dataType, (StringType, BinaryType)) else F.to_json(F.struct(cell))
+            width = width + F.coalesce(F.octet_length(text), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows and bytes are proven small.
 
-    ``known_rows`` lets a caller pass a bound it already has (for example a
-    partition's row count); otherwise the rows are counted.  Above the bound
-    the frame is returned unchanged and the planner (with AQE) chooses a
-    shuffle join instead.
+    Above a bound the frame is returned unchanged and the planner (with AQE)
+    chooses a shuffle join instead.
     """
-    n = known_rows if known_rows is not None else df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def spread_if_narrow(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -10,15 +10,13 @@ from .common import TOKENS_SQL, tables
 
 
 def dashboard_reports(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Every dashboard figure of a selection as one long table, one row per (grain, group).
+    """Every dashboard figure of a selection as one long table, one row per figure.
 
-    ``grain`` names the chart level (overall, province, map_point, category,
-    company, work_type, day, day_category, province_category); the other
-    columns hold that group's keys, row and titled-row counts, salary sum
-    and count, and salary extremes.  Use
+    ``report`` names one of the 19 reports, ``keys`` its row (a JSON object) and
+    ``figure`` its column; numbers are in ``value``, texts in ``label``.  Use
     :func:`lokerflow.plans.dashboard.dashboard_reports` for the report tables.
     """
-    return _dashboard(tables(spark, tables_dir)("posting_history"), sel).cube
+    return _dashboard(tables(spark, tables_dir)("posting_history"), sel).figures()
 
 
 def reports_for_saved_filters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import fresh_path, shared_dir, spread_if_narrow
 from ..functions.tokens import DEFAULT_HOST
 from ..operators import extraction as X
-from ..plans.extract import extract_postings as _extract, write_raw_batch
+from ..plans.extract import extract_postings as _extract
+from ..sources.csv_files import write_raw_batch
 from .common import tables
 
 
@@ -53,8 +51,8 @@ def extract_postings(spark: SparkSession, tables_dir: str, keyword: str = "",
                      batch_root: str | None = None) -> DataFrame:
     """The raw batch of one extract run, written as a headed CSV.
 
-    Each run writes a new batch file under ``batch_root`` (the newest one
-    replaces earlier ones for the load).  The batch is checkpointed first,
+    Each run writes a new batch under ``batch_root``; the load reads the
+    newest finished one, so it replaces earlier ones.  The batch is checkpointed first,
     so the file and the returned rows come from one computation and keep
     values exactly as extracted ('' stays '', which a CSV cannot tell from NULL).
     """
@@ -62,6 +60,5 @@ def extract_postings(spark: SparkSession, tables_dir: str, keyword: str = "",
     shared_dir(spark)
     batch = run.postings.checkpoint(eager=True)
     root = batch_root or fresh_path(spark, "raw-batches")
-    name = "batch-" + time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-    write_raw_batch(batch, root, name)
+    write_raw_batch(batch, root)
     return batch

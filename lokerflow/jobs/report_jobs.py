@@ -8,7 +8,9 @@ range, which is the dashboard's opening view.  The reference SQL texts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as R
@@ -77,82 +79,82 @@ def provinces_without_coordinates(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def daily_postings(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Stored provinces the province table cannot place, with row counts."""
+    """Rows per posting day of a selection, with the day-month-year label."""
     return R.daily_postings(_rows(spark, tables_dir, sel))
 
 
 def distinct_daily_totals(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Rows per posting day of a selection, with the day-month-year label."""
+    """Number of different daily totals, which sizes the chart's count axis."""
     return R.distinct_daily_totals(daily_postings(spark, tables_dir, sel))
 
 
 def peak_posting_day(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Number of different daily totals, which sizes the chart's count axis."""
+    """Busiest posting day of a selection (the earliest on a tie)."""
     return R.peak_posting_day(daily_postings(spark, tables_dir, sel))
 
 
 def daily_by_classification(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Busiest posting day of a selection (the earliest on a tie)."""
+    """Rows per posting day and category of a selection."""
     return R.daily_by_classification(_rows(spark, tables_dir, sel))
 
 
 def classification_trend_wide(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Rows per posting day and category of a selection."""
+    """Category trend as one row per day and one count column per category."""
     return R.classification_trend_wide(_rows(spark, tables_dir, sel))
 
 
 def work_type_share(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Category trend as one row per day and one count column per category."""
+    """Rows per work type and their percentage of the selection."""
     return R.work_type_share(_rows(spark, tables_dir, sel))
 
 
 def count_by_classification(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Rows per work type and their percentage of the selection."""
+    """Titled rows per category of a selection, largest first."""
     return R.count_by_classification(_rows(spark, tables_dir, sel))
 
 
 def count_by_company(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Titled rows per category of a selection, largest first."""
+    """Rows per company of a selection, largest first."""
     return R.count_by_company(_rows(spark, tables_dir, sel))
 
 
 def count_by_province_classification(spark: SparkSession, tables_dir: str,
                                      sel: Selection = EVERYTHING) -> DataFrame:
-    """Rows per company of a selection, largest first."""
+    """Titled rows per province and category of a selection."""
     return R.count_by_province_classification(_rows(spark, tables_dir, sel))
 
 
 def mean_salary_by_company(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Titled rows per province and category of a selection."""
+    """Mean midpoint salary and titled rows per company of a selection."""
     return R.mean_salary_by(_rows(spark, tables_dir, sel), "company")
 
 
 def mean_salary_by_province(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
-    """Mean midpoint salary and titled rows per company of a selection."""
+    """Mean midpoint salary and titled rows per province of a selection."""
     return R.mean_salary_by(_rows(spark, tables_dir, sel), "prov")
 
 
 def mean_salary_by_classification(spark: SparkSession, tables_dir: str,
                                   sel: Selection = EVERYTHING) -> DataFrame:
-    """Mean midpoint salary and titled rows per province of a selection."""
+    """Mean midpoint salary and titled rows per category of a selection."""
     return R.mean_salary_by(_rows(spark, tables_dir, sel), "classification")
 
 
 def top_paying_companies(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING,
                          k: int = 5) -> DataFrame:
-    """Mean midpoint salary and titled rows per category of a selection."""
+    """The k companies with the highest mean midpoint salary."""
     return R.top_paying(_rows(spark, tables_dir, sel), "company", k)
 
 
 def top_paying_provinces(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING,
                          k: int = 5) -> DataFrame:
-    """The k companies with the highest mean midpoint salary."""
+    """The k provinces with the highest mean midpoint salary."""
     return R.top_paying(_rows(spark, tables_dir, sel), "prov", k)
 
 
 def top_paying_classifications(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING,
                                k: int = 5) -> DataFrame:
-    """The k provinces with the highest mean midpoint salary."""
+    """The k categories with the highest mean midpoint salary."""
     return R.top_paying(_rows(spark, tables_dir, sel), "classification", k)
 
 
@@ -161,9 +163,11 @@ _PREVIEW_TIEBREAK = ["job_titles", "company", "type_work", "city", "prov", "clas
                      "min_salary", "max_salary", "avg_salary", "lat", "long", "qualifications"]
 
 
-def preview_postings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """First ``n`` postings, newest posting_date first (NULLs last)."""
-    order = [F.col("posting_date").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in _PREVIEW_TIEBREAK]
+def preview_postings(spark: SparkSession, tables_dir: str, n: int = 5,
+                     order: Sequence[Column] | None = None) -> DataFrame:
+    """First ``n`` postings in ``order``, by default newest posting_date first (NULLs last)."""
+    order = list(order or [F.col("posting_date").desc_nulls_last()])
+    order += [F.col(c).asc_nulls_first() for c in _PREVIEW_TIEBREAK]
     return R.preview(_postings(spark, tables_dir), n, order)
 
 

@@ -1,9 +1,9 @@
 """Cleaning, de-duplication and key joins of the daily load.
 
 All steps are DataFrame -> DataFrame transformations.  The shuffles are
-chosen for skewed inputs: the newest row per key is picked with a hash
-aggregate (partial aggregation before the shuffle) instead of sorting
-whole key groups, and the new-key test never shuffles the history table
+chosen for skewed inputs: the newest row per key is picked with an aggregate
+that reduces every task's rows before the shuffle, instead of bringing whole
+key groups together, and the new-key test never shuffles the history table
 when the day's keys are provably small.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..config import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ..config import DEFAULT_BROADCAST_ROWS, broadcast_if_small, is_small
 from ..functions import parsing as P
 from ..functions.tokens import NA_TOKENS, NOISE_TERMS
 from ..schemas import POSTING_COLUMNS, POSTING_KEY
@@ -107,19 +107,19 @@ def only_new(batch: DataFrame, postings: DataFrame, keys: Sequence[str] = POSTIN
     A stored key whose title is '' never blocks a row.  Without
     ``null_safe`` a NULL key part matches nothing.
 
-    When the batch is provably small (``batch_rows`` is an upper bound on
-    its rows, e.g. the staging partition's row count), its keys are
+    When the batch is small (``batch_rows`` is an upper bound on its rows,
+    e.g. the staging partition's row count, and its keys are measured), its keys are
     broadcast to filter the stored keys where they lie, so the history
     table is scanned but never shuffled; the few stored matches are then
     broadcast back for the anti join.  Otherwise a plain anti join lets the
     planner shuffle both sides.
     """
     stored = postings.select(*keys).where(F.coalesce(F.col(keys[0]), F.lit("x")) != "")
-    if batch_rows is not None and batch_rows <= max_broadcast_rows:
-        batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*keys).distinct()
+    if batch_rows is not None and batch_rows <= max_broadcast_rows and is_small(batch_keys, max_broadcast_rows):
         bk = F.broadcast(batch_keys)
         hits = stored.join(bk, _key_condition(stored, bk, keys, null_safe), "left_semi").distinct()
-        # hits holds at most one row per batch key, so its size is bounded by batch_rows.
+        # hits holds at most one row per batch key, so it is no larger than the measured keys.
         hits = F.broadcast(hits)
         return batch.join(hits, _key_condition(batch, hits, keys, null_safe), "left_anti")
     return batch.join(stored, _key_condition(batch, stored, keys, null_safe), "left_anti")

@@ -162,26 +162,32 @@ def daily_by_classification(rows: DataFrame) -> DataFrame:
             .groupBy("posting_date", "classification").agg(F.count(F.lit(1)).alias("count")))
 
 
-def classification_trend_wide(rows: DataFrame, values: Sequence[str] | None = None,
-                              max_values: int = 10_000) -> DataFrame:
+def column_names(values: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """The values as column names; one that another name equals, in any case, gets a number."""
+    used, names = {t.lower() for t in taken}, []
+    for value in values:
+        name, n = value, 2
+        while name.lower() in used:
+            name, n = f"{value} ({n})", n + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def classification_trend_wide(rows: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
     """One row per day, one count column per category, gaps 0.
 
     The category list fixes the output schema.  When it is not given it is
-    read from the data (a small distinct job) and refused above
-    ``max_values`` columns.
+    read from the data, one row per category.  Columns bear the categories'
+    names; a name that would repeat another one gets a number.
     """
     daily = daily_by_classification(rows)
     if values is None:
-        found = daily.select("classification").distinct().orderBy("classification").limit(max_values + 1)
-        values = [r[0] for r in found.collect()]
-        if len(values) > max_values:
-            raise ValueError(f"more than {max_values} categories; pass values explicitly")
+        values = [r[0] for r in daily.select("classification").distinct().orderBy("classification").collect()]
     wide = daily.groupBy("posting_date").pivot("classification", list(values)).agg(F.first("count"))
-    return wide.na.fill(0, subset=list(values)).orderBy("posting_date")
-
-
-def _total_scalar(df: DataFrame, col: str) -> Column:
-    return df.agg(F.sum(col)).scalar()
+    places = [f"c{i}" for i in range(len(values))]  # safe to refer to, whatever the categories are called
+    filled = wide.toDF("posting_date", *places).na.fill(0, subset=places).orderBy("posting_date")
+    return filled.toDF("posting_date", *column_names(values, ["posting_date"]))
 
 
 def sort_by_key(df: DataFrame, *cols: str) -> DataFrame:
@@ -202,8 +208,8 @@ def count_by_work_type(rows: DataFrame) -> DataFrame:
 def work_type_share(rows: DataFrame) -> DataFrame:
     """Rows per work type and their percentage, two decimals, halves to even."""
     counts = count_by_work_type(rows)
-    total = _total_scalar(counts, "count")
-    pct = counts["count"].cast("double") / total.cast("double") * 100.0
+    total = F.sum("count").over(Window.partitionBy())  # over a few grouped rows
+    pct = F.col("count").cast("double") / total.cast("double") * 100.0
     return rank_by_count(counts.withColumn("percent", P.round_half_even_2(pct)), "count", "type_work")
 
 

@@ -18,9 +18,11 @@ exact distinct-company count needs (cell, company) tuples.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ..config import DEFAULT_BROADCAST_ROWS, broadcast_if_small, shared_dir
 from ..functions import parsing as P
@@ -43,6 +45,24 @@ GRAINS = {
     "province_category": ["prov", "classification"],
 }
 
+# Key columns of the reports that have several rows; all others hold figures.
+REPORT_KEYS = {
+    "count_by_province": ["prov"],
+    "province_map": ["prov", "lat", "long"],
+    "daily_postings": ["posting_date"],
+    "daily_by_classification": ["posting_date", "classification"],
+    "work_type_share": ["type_work"],
+    "count_by_classification": ["classification"],
+    "count_by_company": ["company"],
+    "count_by_province_classification": ["prov", "classification"],
+    "mean_salary_by_company": ["company"],
+    "mean_salary_by_province": ["prov"],
+    "mean_salary_by_classification": ["classification"],
+    "top_paying_companies": ["company"],
+    "top_paying_provinces": ["prov"],
+    "top_paying_classifications": ["classification"],
+}
+
 
 def _grain_id(cols: list[str]) -> int:
     """grouping_id() of a grouping set: bit i set when DIMENSIONS[i] is not grouped."""
@@ -140,6 +160,25 @@ class Dashboard:
         return (self.mean_salary_by(grain, dim).orderBy(F.desc("avg_salary"), dim).limit(k)
                 .select(dim, "avg_salary"))
 
+    def figures(self) -> DataFrame:
+        """Every report in one long table: ``(report, keys, figure, value, label)``.
+
+        ``keys`` is a JSON object with the row's key columns, empty for reports
+        of one row; ``figure`` names a column of the report, whose number is in
+        ``value`` and whose text is in ``label``.
+        """
+        parts = []
+        for report, table in self.tables().items():
+            keys = REPORT_KEYS.get(report, [])
+            key = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}) if keys else F.lit("{}")
+            cells = [F.struct(F.lit(f.name).alias("figure"),
+                              (F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None))
+                              .cast("double").alias("value"), F.col(f.name).cast("string").alias("label"))
+                     for f in table.schema.fields if f.name not in keys]
+            parts.append(table.select(F.lit(report).alias("report"), key.alias("keys"),
+                                      F.explode(F.array(*cells)).alias("cell")).select("report", "keys", "cell.*"))
+        return reduce(DataFrame.unionByName, parts)
+
     def tables(self) -> dict[str, DataFrame]:
         daily = self.daily_postings()
         return {

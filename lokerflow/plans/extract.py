@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..config import shared_dir
 from ..functions.tokens import DEFAULT_HOST
 from ..operators import extraction as X
-from ..sources.csv_files import write_csv
 
 
 @dataclass
@@ -48,10 +47,3 @@ def extract_postings(pages: DataFrame, keyword: str = "", host: str = DEFAULT_HO
     stamp = F.lit(scraped_at) if scraped_at is not None else listing_fetch_time(listings)
     postings = X.complete_postings(paired, stamp)
     return Extracted(postings, X.rejects(cards, pages, paired))
-
-
-def write_raw_batch(batch: DataFrame, batch_root: str, name: str) -> str:
-    """Write the batch as a headed CSV under a new name; returns the path."""
-    path = f"{batch_root.rstrip('/')}/{name}"
-    write_csv(batch, path)
-    return path

@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..config import shared_dir
+from ..functions.tokens import DEFAULT_HOST
 from ..operators.cleaning import nulls_from_tokens
-from ..sources.csv_files import export_postings
+from ..operators.extraction import listing_pages
+from ..sources.csv_files import export_postings, latest_raw_batch, read_raw_batch, write_raw_batch
 from ..sources.tables import append_staging, read_postings, read_staging, write_postings
+from ..sources.versions import write_version
+from .extract import extract_postings
 from .transform import transform_postings
 
 
@@ -36,6 +40,7 @@ class LoadResult:
     load_dates: list
     new_rows: int
     export_path: str | None
+    added: DataFrame | None = None
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -65,7 +70,27 @@ def run_daily_load(spark: SparkSession, raw: DataFrame, geo: DataFrame, load_dat
     n = new.count()
     write_postings(new, postings_path, mode)
     export = export_postings(read_postings(spark, postings_path), export_root) if export_root else None
-    return LoadResult([load_date], n, export)
+    return LoadResult([load_date], n, export, new)
+
+
+def scrape_to_postings(pages: DataFrame, geo: DataFrame, batch_root: str, staging_path: str, postings_path: str,
+                       export_root: str, keyword: str = "", host: str = DEFAULT_HOST) -> LoadResult | None:
+    """One scheduled day from stored web pages to new postings and the dashboard's export.
+
+    Extracts a raw batch, sets the cards that yield no posting aside with the
+    reason (as JSON beside the batch), and loads the newest finished batch for the day on which
+    its listing pages were fetched.  Without a listing page there is nothing
+    to do and None is returned.
+    """
+    spark = pages.sparkSession
+    fetched = listing_pages(pages, keyword, host).agg(F.max("fetched_at")).first()[0]
+    if fetched is None:
+        return None
+    run = extract_postings(pages, keyword, host, f"{fetched:%Y-%m-%d %H:%M:%S}")
+    write_version(spark, batch_root, "rejects", run.rejects.write.json)
+    write_raw_batch(run.postings, batch_root)
+    batch = read_raw_batch(spark, latest_raw_batch(spark, batch_root))
+    return run_daily_load(spark, batch, geo, fetched.date(), staging_path, postings_path, export_root)
 
 
 def _ledger_dates(spark: SparkSession, ledger_path: str) -> set:

@@ -40,7 +40,8 @@ def transform_postings(staged: DataFrame, geo: DataFrame, postings: DataFrame,
     ``batch_rows`` is an upper bound on the staged rows; when it is below
     ``max_broadcast_rows`` the key test runs without shuffling history.
     """
-    latest = latest_clean_rows(staged, first_of=first_of)
-    new = C.only_new(latest, postings, null_safe=null_safe, batch_rows=batch_rows,
-                     max_broadcast_rows=max_broadcast_rows)
+    # Both steps work per key, so reposts of stored postings can go before anything is parsed.
+    unseen = C.only_new(staged, postings, null_safe=null_safe, batch_rows=batch_rows,
+                        max_broadcast_rows=max_broadcast_rows)
+    new = latest_clean_rows(unseen, first_of=first_of)
     return C.finish_postings(C.attach_geo(new, geo, max_broadcast_rows=max_broadcast_rows))

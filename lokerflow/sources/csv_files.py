@@ -5,24 +5,19 @@ between fields, a field holding a comma, quote or line break quoted with
 its quotes doubled, and spaces kept.  Readers take an explicit schema
 (no inference pass) and turn missing-value tokens into NULL.
 
-An export is written to a new version folder under an export root and
-never deletes an earlier one; :func:`latest_export` names the newest
-version, which is the one readers use.
+Exports and raw batches are written to new version folders and never
+delete an earlier one; readers use the newest version that was finished.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import StructType
 
 from ..functions.tokens import NA_TOKENS
 from ..operators.cleaning import nulls_from_tokens
 from ..schemas import GEO_SCHEMA, POSTINGS_SCHEMA, RAW_SCHEMA
+from .versions import latest_version, write_version
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -76,28 +71,23 @@ def export_postings(postings: DataFrame, export_root: str) -> str:
     Every task writes its own part file, so the export runs in parallel;
     the version folder as a whole is the export.
     """
-    # UTC time to the microsecond first, so names sort in the order exports were made.
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    path = f"{export_root.rstrip('/')}/export-{version}"
-    write_csv(postings.select(*POSTINGS_SCHEMA.fieldNames()), path)
-    return path
+    rows = postings.select(*POSTINGS_SCHEMA.fieldNames())
+    return write_version(postings.sparkSession, export_root, "export", lambda path: write_csv(rows, path))
 
 
 def latest_export(spark: SparkSession, export_root: str) -> str | None:
-    """Path of the newest committed export version under ``export_root`` (None if none).
+    """Path of the newest finished export under ``export_root`` (None if none)."""
+    return latest_version(spark, export_root, "export")
 
-    Lists the versions' committed part files with the ``binaryFile`` source
-    (only the path column, so no file is read); files of an unfinished
-    write stay hidden under ``_temporary`` and are not listed.
-    """
-    root = export_root.rstrip("/")
-    try:
-        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-                 .load(f"{root}/export-*").select("path"))
-        newest = files.agg(F.max(F.regexp_extract("path", r"/(export-[^/]+)/[^/]*$", 1))).first()[0]
-    except AnalysisException:
-        return None
-    return f"{root}/{newest}" if newest else None
+
+def write_raw_batch(batch: DataFrame, batch_root: str) -> str:
+    """Write a raw batch as the newest version under ``batch_root``; returns its path."""
+    return write_version(batch.sparkSession, batch_root, "batch", lambda path: write_csv(batch, path))
+
+
+def latest_raw_batch(spark: SparkSession, batch_root: str) -> str | None:
+    """Path of the newest finished raw batch under ``batch_root`` (None if none)."""
+    return latest_version(spark, batch_root, "batch")
 
 
 def read_postings_export(spark: SparkSession, path: str) -> DataFrame:

@@ -8,12 +8,9 @@ detail pages whose cards have not), so arrival order does not matter.
 Complete pairs go to a Parquet file sink, which with the checkpoint
 writes each posting exactly once across restarts.
 
-By default nothing is ever dropped from the join state, so a card waits
-for its detail page however late it arrives, and the state grows with the
-pages seen.  ``hold_for`` (e.g. ``"30 days"``) bounds it instead: both
-sides get a watermark on their fetch time, and a card only pairs with
-fetches within that interval of its listing's fetch, so Spark can evict
-older state.
+Nothing complete is ever dropped from the join state, so a card waits for its
+detail page however late it arrives.  Pages that lack a required field, among
+them all listing pages, can never become postings and stay out of the state.
 """
 
 from __future__ import annotations
@@ -34,47 +31,30 @@ def pages_stream(spark: SparkSession, source_path: str, files_per_batch: int | N
     reader = spark.readStream.schema(PAGES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_path).select(
-        "page_id", "url", "html", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+    return reader.parquet(source_path).select("page_id", "url", "html")
 
 
 def streaming_postings(cards_src: DataFrame, details_src: DataFrame, scraped_at: str,
-                       keyword: str = "", host: str = DEFAULT_HOST, hold_for: str | None = None) -> DataFrame:
+                       keyword: str = "", host: str = DEFAULT_HOST) -> DataFrame:
     """Complete postings of a pages stream, as raw batch rows."""
     listings = cards_src.where((F.col("url") == F.lit(X.listing_url(keyword, host))) & F.col("html").isNotNull())
     details_in = details_src.where(F.col("html").isNotNull())
-    if hold_for is None:
-        links = X.card_links(listings.select("page_id", "url", "html")
-                             .mapInPandas(html_parse.card_batches, X.CARD_SCHEMA)) \
-            .select(F.col("page_id").alias("card_page_id"), "pos", "link")
-        details = X.with_qualifications(details_in.select("page_id", "url", "html").mapInPandas(
-            html_parse.detail_url_batches, DETAIL_URL_SCHEMA))
-        paired = links.join(details, links["link"] == details["url"], "inner")
-    else:
-        links = (X.card_links(listings.mapInPandas(html_parse.card_batches_timed,
-                                                   X.CARD_SCHEMA + ", fetched_at timestamp"))
-                 .select(F.col("page_id").alias("card_page_id"), "pos", "link",
-                         F.col("fetched_at").alias("card_fetched_at"))
-                 .withWatermark("card_fetched_at", hold_for))
-        details = (X.with_qualifications(details_in.mapInPandas(html_parse.detail_url_batches_timed,
-                                                                DETAIL_URL_SCHEMA + ", fetched_at timestamp"))
-                   .withColumnRenamed("fetched_at", "detail_fetched_at")
-                   .withWatermark("detail_fetched_at", hold_for))
-        window = F.expr(f"INTERVAL {hold_for}")
-        paired = links.join(details, (links["link"] == details["url"])
-                            & (details["detail_fetched_at"] >= links["card_fetched_at"] - window)
-                            & (details["detail_fetched_at"] <= links["card_fetched_at"] + window), "inner")
+    links = X.card_links(listings.select("page_id", "url", "html")
+                         .mapInPandas(html_parse.card_batches, X.CARD_SCHEMA)) \
+        .select(F.col("page_id").alias("card_page_id"), "pos", "link")
+    details = X.with_qualifications(details_in.select("page_id", "url", "html").mapInPandas(
+        html_parse.detail_url_batches, DETAIL_URL_SCHEMA)).dropna(subset=X.REQUIRED_FIELDS)
+    paired = links.join(details, links["link"] == details["url"], "inner")
     return X.complete_postings(paired, F.lit(scraped_at))
 
 
 def start_page_extraction(spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str,
                           scraped_at: str, keyword: str = "", host: str = DEFAULT_HOST,
-                          files_per_batch: int | None = None, available_now: bool = False,
-                          hold_for: str | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Start the continuous extraction into a Parquet folder of raw batch rows."""
     out = streaming_postings(pages_stream(spark, source_path, files_per_batch),
                              pages_stream(spark, source_path, files_per_batch),
-                             scraped_at, keyword, host, hold_for).select(*RAW_COLUMNS)
+                             scraped_at, keyword, host).select(*RAW_COLUMNS)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
     if available_now:

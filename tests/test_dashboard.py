@@ -1,5 +1,7 @@
 """One-pass dashboard equals the single reports; saved selections against brute force."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -8,8 +10,8 @@ from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from conftest import data_root
 from lokerflow.jobs import dashboard_jobs as D
 from lokerflow.jobs import report_jobs as J
-from lokerflow.operators.reports import Selection
-from lokerflow.plans.dashboard import dashboard_reports
+from lokerflow.operators.reports import Selection, classification_trend_wide
+from lokerflow.plans.dashboard import REPORT_KEYS, dashboard_reports
 
 SINGLE = ["kpi_summary", "kpi_labels", "count_by_province", "province_map", "map_center",
           "daily_postings", "distinct_daily_totals", "peak_posting_day", "daily_by_classification",
@@ -29,6 +31,36 @@ def test_dashboard_tables_equal_single_reports(spark, folder):
         assert_same_rows(rows_of_spark(board[name]), want, name)
 
 
+def test_long_table_holds_every_figure(spark, sf_small):
+    found = {(r["report"], r["keys"], r["figure"]): (r["value"], r["label"])
+             for r in D.dashboard_reports(spark, sf_small).collect()}
+    seen = 0
+    for name in SINGLE:
+        for row in getattr(J, name)(spark, sf_small).collect():
+            cells = row.asDict()
+            keys = {k: cells.pop(k) for k in REPORT_KEYS.get(name, [])}
+            match = [v for k, v in found.items() if k[0] == name and same_keys(json.loads(k[1]), keys)
+                     and (figure := cells.get(k[2], found)) is not found
+                     and (v[1] == str(figure) if isinstance(figure, (str, dt.date)) else v[0] == pytest.approx(figure))]
+            assert len(match) == len(cells), (name, row)
+            seen += len(cells)
+    assert seen == len(found)
+
+
+def same_keys(found, expected):
+    return all(found[k] == (pytest.approx(v) if isinstance(v, float) else str(v) if isinstance(v, dt.date) else v)
+               for k, v in expected.items())
+
+
+def test_trend_columns_for_awkward_category_names(spark):
+    names = ["F.M.C.G.", "a`b", "IT", "it", "posting_date"]
+    rows = spark.createDataFrame([(dt.date(2026, 1, 1 + i % 2), n) for i, n in enumerate(names)],
+                                 "posting_date date, classification string")
+    wide = classification_trend_wide(rows)
+    assert wide.columns == ["posting_date", "F.M.C.G.", "IT", "a`b", "it (2)", "posting_date (2)"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [(1, 1, 0, 0, 1), (0, 0, 1, 1, 0)]
+
+
 def test_empty_selection(spark, sf_small):
     postings = spark.read.parquet(os.path.join(sf_small, "posting_history.parquet"))
     board = dashboard_reports(postings, Selection(provinces=[])).tables()

@@ -42,3 +42,16 @@ def test_new_key_test_same_result_with_and_without_broadcast(spark, sf_mid):
         a = sorted(map(tuple, small.collect()), key=str)
         b = sorted(map(tuple, large.collect()), key=str)
         assert a == b and len(a) > 0
+
+
+def test_a_cluster_session_must_name_a_shared_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from lokerflow.config import shared_dir
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default: default), sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
