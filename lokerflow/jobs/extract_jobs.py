@@ -62,3 +62,8 @@ def extract_postings(spark: SparkSession, tables_dir: str, keyword: str = "",
     root = batch_root or fresh_path(spark, "raw-batches")
     write_raw_batch(batch, root)
     return batch
+
+
+def detail_pages_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail pages that listing pages link to but that were never fetched successfully."""
+    return X.detail_pages_to_fetch(_pages(spark, tables_dir))
