@@ -25,7 +25,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]+)""",
                         re.IGNORECASE | re.ASCII)
-ENDPOINT = re.compile(r"""[a-z][a-z0-9+]*://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]+""",
+# The scheme is only tried at the start of a run of its characters, which keeps long runs cheap.
+ENDPOINT = re.compile(r"""(?<![a-z0-9+])[a-z0-9+]+://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]+""",
                       re.IGNORECASE | re.ASCII)
 RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SECTION = re.compile(r"\n[\x20\t\r]*\n")

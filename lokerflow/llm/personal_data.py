@@ -118,9 +118,11 @@ def masking_edits(text: str) -> list[tuple[int, int, str]]:
 
 def mask_text(text: str) -> str:
     """The text with its masking edits applied."""
-    for start, end, new in reversed(masking_edits(text)):
-        text = text[:start] + new + text[end:]
-    return text
+    parts, done = [], 0
+    for start, end, new in masking_edits(text):
+        parts += [text[done:start], new]
+        done = end
+    return "".join([*parts, text[done:]])
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

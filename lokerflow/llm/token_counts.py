@@ -50,13 +50,19 @@ class TokenTree:
     """Segment tree over one text; node 1 is the root, node i has the children 2i and 2i + 1."""
 
     def __init__(self, text: str, counter: Counter) -> None:
-        self.text, self.counter, self.encoded_again = text, counter, 0
+        self.counter, self.encoded_again = counter, 0
         parts = counter.split.findall(text)
         counts = counter.count(parts)
         self.total = int(counts.sum())
         self._parts, self._counts = parts, counts
         self._chars: list[int] = []
         self._tokens: list[int] = []
+        self._texts: list[str] = []  # of the leaves, so that an edit copies no more than it touches
+
+    @property
+    def text(self) -> str:
+        """The text with all edits so far."""
+        return "".join(self._texts or self._parts)
 
     def _build(self) -> None:
         """Sums for all nodes; only texts that are edited need them."""
@@ -64,6 +70,7 @@ class TokenTree:
         lengths = np.fromiter(map(len, self._parts), np.int64, len(self._parts))
         leaves = max(len(starts), 1)
         self._base = 1 << (leaves - 1).bit_length()
+        self._texts = ["".join(self._parts[i:i + LEAF]) for i in range(0, self._base * LEAF, LEAF)]
         for name, values in (("_chars", lengths), ("_tokens", self._counts)):
             nodes = np.zeros(2 * self._base, dtype=np.int64)
             if len(starts):
@@ -84,9 +91,10 @@ class TokenTree:
                 node += 1
         return node, start
 
-    def _set(self, leaf: int, chars: int, tokens: int) -> None:
-        more_chars, more_tokens = chars - self._chars[leaf], tokens - self._tokens[leaf]
-        while leaf:
+    def _set(self, leaf: int, text: str, tokens: int) -> None:
+        self._texts[leaf - self._base] = text
+        more_chars, more_tokens = len(text) - self._chars[leaf], tokens - self._tokens[leaf]
+        while leaf and (more_chars or more_tokens):
             self._chars[leaf] += more_chars
             self._tokens[leaf] += more_tokens
             leaf //= 2
@@ -95,29 +103,40 @@ class TokenTree:
         """Replace the characters from ``start`` to before ``end``."""
         if not self._chars:
             self._build()
-        text = self.text = self.text[:start] + new + self.text[end:]
         shift = len(new) - (end - start)
         first, region = self._leaf_at(start)
         while first > self._base and start - region < 4:  # context before the edit
             first -= 1
             region -= self._chars[first]
-        last, old_end = first, region + self._chars[first]
-        parts, at = [], region
-        for match in self.counter.split.finditer(text, region):
-            parts.append(match.group())
-            at = match.end()
-            while old_end + shift < at and last + 1 < 2 * self._base:
-                last += 1
-                old_end += self._chars[last]
-            if old_end >= end and old_end + shift == at and at >= start + len(new):
-                break
-        else:
-            last = 2 * self._base - 1
-        self.encoded_again += at - region
-        self._set(first, at - region, int(self.counter.count(parts).sum()))
-        for leaf in range(first + 1, last + 1):
-            if self._chars[leaf]:
-                self._set(leaf, 0, 0)
+        last, old_end, final = first, region + self._chars[first], 2 * self._base - 1
+        while old_end < end:
+            last += 1
+            old_end += self._chars[last]
+        ahead, synced = 1, None
+        while synced is None:  # look at more leaves until an old boundary is met again
+            stop = min(last + ahead, final)
+            old = "".join(self._texts[first - self._base:stop + 1 - self._base])
+            text = old[:start - region] + new + old[end - region:]
+            bounds, at = {}, old_end - region + shift
+            for leaf in range(last, stop + 1):
+                at += self._chars[leaf] if leaf > last else 0
+                bounds[at] = leaf
+            parts, at = [], 0
+            for match in self.counter.split.finditer(text):
+                parts.append(match.group())
+                at = match.end()
+                if at in bounds and at + 2 <= len(text):  # what follows can no longer change this match
+                    synced = bounds[at]
+                    break
+            else:
+                synced = final if stop == final else None
+            ahead *= 4
+        self.encoded_again += at
+        counts = self.counter.count(parts)
+        each = max(LEAF, -(-len(parts) // (synced - first + 1)))  # dealt out again, so that no leaf keeps growing
+        for i, leaf in enumerate(range(first, synced + 1)):
+            some = slice(i * each, (i + 1) * each)
+            self._set(leaf, "".join(parts[some]), int(counts[some].sum()))
         self.total = self._tokens[1]
 
 
@@ -131,7 +150,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-_COUNTERS: dict[int, Counter] = {}
+_COUNTERS: dict[str, Counter] = {}  # by vocabulary file
 
 
 def token_counts(docs: DataFrame, edits: Callable[[str], list[Edit]], id_col: str = "doc_id", text: str = "text",
@@ -142,13 +161,13 @@ def token_counts(docs: DataFrame, edits: Callable[[str], list[Edit]], id_col: st
     order without overlap, in code points of the unedited text.  NULL texts
     count as empty.  The vocabulary file is read once, where the query starts.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary or default_vocabulary()))
-    key = id(ranks)
+    path = vocabulary or default_vocabulary()
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
 
     def count(whole: str) -> tuple:
-        if key not in _COUNTERS:
-            _COUNTERS[key] = Counter(ranks.value)
-        tree = TokenTree(whole, _COUNTERS[key])
+        if path not in _COUNTERS:
+            _COUNTERS[path] = Counter(ranks.value)
+        tree = TokenTree(whole, _COUNTERS[path])
         before, changes = tree.total, edits(whole)
         for start, end, new in reversed(changes):  # later ones first, so offsets stay right
             tree.edit(start, end, new)

@@ -27,6 +27,17 @@ def test_an_edit_encodes_little_again():
     assert 0 < tree.encoded_again < 500
 
 
+def test_many_edits_in_a_long_text_keep_leaves_small():
+    counter = tc.Counter(tc.read_ranks(tc.default_vocabulary()))
+    text = "1.1.1.1." * 20_000
+    tree = tc.TokenTree(text, counter)
+    for start in reversed(range(0, len(text), 8)):
+        tree.edit(start, start + 7, "<IP>")
+    assert tree.text == "<IP>." * 20_000
+    assert tree.total == len(counter.encoding.encode_ordinary(tree.text))
+    assert tree.encoded_again < 20 * len(text)
+
+
 def test_documents(make_docs, odd_docs, no_docs):
     def shout(text):
         return [(i, i + 3, "THE") for i in range(len(text) - 2) if text.startswith("the", i)]
