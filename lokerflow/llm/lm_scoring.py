@@ -56,15 +56,25 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def vocabulary(texts: DataFrame) -> list[str]:
-    """The most frequent words over all texts, most frequent first."""
+    """The most frequent words over all texts, most frequent first.
+
+    Words are first counted by the magnitude of their frequency, so that only
+    those of the magnitudes in question are sorted.
+    """
 
     def count(batches):
         for batch in batches:
             found = pc.value_counts(_words(batch.column(0))[0])
             yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], names=["word", "n"])
 
-    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    best = stored(counts.orderBy(F.desc("n"), "word").limit(WORDS), "vocabulary")  # merged in a task, not here
+    counts = stored(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                    "word-counts")
+    above, least = 0, 1
+    for bits, words in counts.groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect():
+        above, least = above + words, 1 << (bits - 1)
+        if above >= WORDS:
+            break
+    best = stored(counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(WORDS), "vocabulary")  # merged in a task, not here
     return [r["word"] for r in best.orderBy(F.desc("n"), "word").collect()]
 
 

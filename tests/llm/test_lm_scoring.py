@@ -39,3 +39,11 @@ def test_odd_documents(odd_docs, no_docs):
     assert (found[1]["n_words"], found[1]["log_likelihood"], found[1]["mean_log_likelihood"]) == (0, 0.0, None)
     assert found[5]["n_words"] == 30_000 and found[5]["log_likelihood"] < 0
     assert lm.pseudo_likelihood(no_docs).count() == 0
+
+
+def test_vocabulary_holds_the_most_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(lm, "WORDS", 6)
+    texts = [" ".join(f"w{i}" for i in range(10) for _ in range(times)) for times in (1, 2)]
+    texts += ["w7 " * 40, "w3 w3 w3 w9", None]
+    found = lm.vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert found == ["w7", "w3", "w9", "w0", "w1", "w2"]
