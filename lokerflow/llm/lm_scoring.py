@@ -103,12 +103,22 @@ def _examples(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([padded[places + side] for side in (*SIDES, 0)], axis=1)
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities and the logarithm of each row's normaliser."""
-    top = logits.max(axis=1, keepdims=True)
-    raised = np.exp(logits - top)
-    total = raised.sum(axis=1, keepdims=True)
-    return raised / total, np.log(total[:, 0]) + top[:, 0]
+def _raised(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exponentials relative to each row's largest logit, their sums, and those logits."""
+    top = logits.max(axis=1)
+    raised = np.exp(logits - top[:, None])
+    return raised, raised @ np.ones(raised.shape[1], raised.dtype), top
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    raised, total, _ = _raised(logits)
+    raised /= total[:, None]
+    return raised
+
+
+def _log_normaliser(logits: np.ndarray) -> np.ndarray:
+    _, total, top = _raised(logits)
+    return np.log(total) + top
 
 
 class Network:
@@ -142,12 +152,12 @@ class Network:
         hidden, target = self._hidden(examples), examples[:, -1].astype(np.int64)
         group, inside = target // CLASS, target % CLASS
         logits = hidden @ v["class_out"].T + v["class_bias"]
-        found = logits[np.arange(len(target)), group] - _softmax(logits)[1]
+        found = logits[np.arange(len(target)), group] - _log_normaliser(logits)
         edges = np.searchsorted(group, np.arange(UNITS // CLASS + 1))
         for g in np.unique(group):
             some = slice(edges[g], edges[g + 1])
             logits = hidden[some] @ v["word_out"][g].T + v["word_bias"][g]
-            found[some] += logits[np.arange(len(logits)), inside[some]] - _softmax(logits)[1]
+            found[some] += logits[np.arange(len(logits)), inside[some]] - _log_normaliser(logits)
         out = np.empty(len(found), dtype=np.float64)
         out[order] = found
         return out
@@ -161,26 +171,29 @@ class Network:
             n, target = len(part), part[:, -1].astype(np.int64)
             group, inside = target // CLASS, target % CLASS
             hidden = self._hidden(part)
-            error = _softmax(hidden @ v["class_out"].T + v["class_bias"])[0]
+            error = _softmax(hidden @ v["class_out"].T + v["class_bias"])
             error[np.arange(n), group] -= 1
             back = error @ v["class_out"]
             changes = [("class_out", slice(None), error.T @ hidden), ("class_bias", slice(None), error.sum(axis=0))]
-            edges = np.searchsorted(group, np.arange(UNITS // CLASS + 1))
-            for g in np.unique(group):
-                some = slice(edges[g], edges[g + 1])
-                error = _softmax(hidden[some] @ v["word_out"][g].T + v["word_bias"][g])[0]
+            groups, edges = np.unique(group, return_index=True)
+            word_out = np.empty((len(groups), CLASS, WIDTH), dtype=np.float32)
+            word_bias = np.empty((len(groups), CLASS), dtype=np.float32)
+            for i, (g, first, end) in enumerate(zip(groups.tolist(), edges.tolist(), [*edges[1:].tolist(), n])):
+                some = slice(first, end)
+                error = _softmax(hidden[some] @ v["word_out"][g].T + v["word_bias"][g])
                 error[np.arange(len(error)), inside[some]] -= 1
                 back[some] += error @ v["word_out"][g]
-                changes += [("word_out", g, error.T @ hidden[some]), ("word_bias", g, error.sum(axis=0))]
+                word_out[i], word_bias[i] = error.T @ hidden[some], error.sum(axis=0)
+            changes += [("word_out", groups, word_out), ("word_bias", groups, word_bias)]
             back *= 1 - hidden ** 2
             for i in range(len(SIDES)):
-                units, owner = np.unique(part[:, i], return_inverse=True)
-                change = np.zeros((len(units), WIDTH), dtype=np.float32)
-                np.add.at(change, owner, back)
-                changes.append(("context", (i, units), change))
+                order = np.argsort(part[:, i], kind="stable")
+                units, first = np.unique(part[order, i], return_index=True)
+                changes.append(("context", (i, units), np.add.reduceat(back[order], first)))
             for name, at, change in changes:
-                sums[name][at] += change ** 2
-                v[name][at] -= rate * change / np.sqrt(sums[name][at])
+                squares = sums[name][at] + change ** 2
+                sums[name][at] = squares
+                v[name][at] -= rate * change / np.sqrt(squares)
 
 
 def _no_sums() -> dict[str, np.ndarray]:
