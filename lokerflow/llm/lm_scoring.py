@@ -35,8 +35,9 @@ WIDTH = 32
 MASK_STRIDE = 16
 ROUNDS = 3
 RATE = 0.1
-CHUNK = 1 << 15
+CHUNK = 1 << 13  # rows handled at once, which keeps their arrays in the cache
 STEP = 512  # examples in one training step
+SAFE = 80  # exponentials of smaller logits neither overflow nor vanish
 # Parameters travel in pieces of this many numbers.
 PIECE = 1 << 15
 # Results that are added up together on the way to the average.
@@ -103,22 +104,34 @@ def _examples(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([padded[places + side] for side in (*SIDES, 0)], axis=1)
 
 
-def _raised(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exponentials relative to each row's largest logit, their sums, and those logits."""
-    top = logits.max(axis=1)
-    raised = np.exp(logits - top[:, None])
+def _raised(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """Exponentials, their sum in each row, and what was taken off the logits before, only where they are large."""
+    top = 0.0
+    if len(logits) and not -SAFE < logits.min() <= logits.max() < SAFE:
+        top = logits.max(axis=1)
+        logits = logits - top[:, None]
+    raised = np.exp(logits)
     return raised, raised @ np.ones(raised.shape[1], raised.dtype), top
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
+def _errors(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each row's probabilities, less one for the right choice."""
     raised, total, _ = _raised(logits)
-    raised /= total[:, None]
+    raised *= (1 / total)[:, None]
+    raised[np.arange(len(right)), right] -= 1
     return raised
 
 
-def _log_normaliser(logits: np.ndarray) -> np.ndarray:
+def _log_chosen(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log-probability of each row's right choice."""
     _, total, top = _raised(logits)
-    return np.log(total) + top
+    return logits[np.arange(len(right)), right] - np.log(total) - top
+
+
+def _runs(group: np.ndarray) -> list[tuple[int, slice]]:
+    """Each class in a sorted column, and its rows."""
+    groups, first = np.unique(group, return_index=True)
+    return [(g, slice(a, b)) for g, a, b in zip(groups.tolist(), first.tolist(), [*first[1:].tolist(), len(group)])]
 
 
 class Network:
@@ -143,23 +156,28 @@ class Network:
 
     def _hidden(self, examples: np.ndarray) -> np.ndarray:
         context = self.values["context"]
-        return np.tanh(sum(context[i][examples[:, i]] for i in range(len(SIDES))))
+        return np.tanh(sum(context[i].take(examples[:, i], axis=0) for i in range(len(SIDES))))
+
+    def _class_logits(self, hidden: np.ndarray) -> np.ndarray:
+        logits = hidden @ self.values["class_out"].T
+        logits += self.values["class_bias"]
+        return logits
+
+    def _word_logits(self, hidden: np.ndarray, runs: list[tuple[int, slice]]) -> np.ndarray:
+        """Logits of the words in each row's class."""
+        logits = np.empty((len(hidden), CLASS), dtype=np.float32)
+        for g, some in runs:
+            np.matmul(hidden[some], self.values["word_out"][g].T, out=logits[some])
+            logits[some] += self.values["word_bias"][g]
+        return logits
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability given its neighbours."""
-        v = self.values
         examples = examples[order := np.argsort(examples[:, -1], kind="stable")]
-        hidden, target = self._hidden(examples), examples[:, -1].astype(np.int64)
-        group, inside = target // CLASS, target % CLASS
-        logits = hidden @ v["class_out"].T + v["class_bias"]
-        found = logits[np.arange(len(target)), group] - _log_normaliser(logits)
-        edges = np.searchsorted(group, np.arange(UNITS // CLASS + 1))
-        for g in np.unique(group):
-            some = slice(edges[g], edges[g + 1])
-            logits = hidden[some] @ v["word_out"][g].T + v["word_bias"][g]
-            found[some] += logits[np.arange(len(logits)), inside[some]] - _log_normaliser(logits)
-        out = np.empty(len(found), dtype=np.float64)
-        out[order] = found
+        hidden, (group, inside) = self._hidden(examples), np.divmod(examples[:, -1], CLASS)
+        out = np.empty(len(order), dtype=np.float64)
+        out[order] = (_log_chosen(self._class_logits(hidden), group)
+                      + _log_chosen(self._word_logits(hidden, _runs(group)), inside))
         return out
 
     def train(self, examples: np.ndarray, rate: float, sums: dict[str, np.ndarray]) -> None:
@@ -168,32 +186,31 @@ class Network:
         for start in range(0, len(examples), STEP):
             part = examples[start:start + STEP]
             part = part[np.argsort(part[:, -1], kind="stable")]
-            n, target = len(part), part[:, -1].astype(np.int64)
-            group, inside = target // CLASS, target % CLASS
-            hidden = self._hidden(part)
-            error = _softmax(hidden @ v["class_out"].T + v["class_bias"])
-            error[np.arange(n), group] -= 1
+            hidden, (group, inside) = self._hidden(part), np.divmod(part[:, -1], CLASS)
+            runs = _runs(group)
+            error = _errors(self._class_logits(hidden), group)
             back = error @ v["class_out"]
             changes = [("class_out", slice(None), error.T @ hidden), ("class_bias", slice(None), error.sum(axis=0))]
-            groups, edges = np.unique(group, return_index=True)
-            word_out = np.empty((len(groups), CLASS, WIDTH), dtype=np.float32)
-            word_bias = np.empty((len(groups), CLASS), dtype=np.float32)
-            for i, (g, first, end) in enumerate(zip(groups.tolist(), edges.tolist(), [*edges[1:].tolist(), n])):
-                some = slice(first, end)
-                error = _softmax(hidden[some] @ v["word_out"][g].T + v["word_bias"][g])
-                error[np.arange(len(error)), inside[some]] -= 1
-                back[some] += error @ v["word_out"][g]
-                word_out[i], word_bias[i] = error.T @ hidden[some], error.sum(axis=0)
-            changes += [("word_out", groups, word_out), ("word_bias", groups, word_bias)]
+            error = _errors(self._word_logits(hidden, runs), inside)
+            word_out = np.empty((len(runs), CLASS, WIDTH), dtype=np.float32)
+            for i, (g, some) in enumerate(runs):
+                back[some] += error[some] @ v["word_out"][g]
+                np.matmul(error[some].T, hidden[some], out=word_out[i])
+            groups = [g for g, _ in runs]
+            changes += [("word_out", groups, word_out),
+                        ("word_bias", groups, np.add.reduceat(error, [some.start for _, some in runs]))]
             back *= 1 - hidden ** 2
             for i in range(len(SIDES)):
                 order = np.argsort(part[:, i], kind="stable")
                 units, first = np.unique(part[order, i], return_index=True)
-                changes.append(("context", (i, units), np.add.reduceat(back[order], first)))
+                changes.append(("context", (i, units), np.add.reduceat(back.take(order, axis=0), first)))
             for name, at, change in changes:
-                squares = sums[name][at] + change ** 2
+                squares = change ** 2
+                squares += sums[name][at]
                 sums[name][at] = squares
-                v[name][at] -= rate * change / np.sqrt(squares)
+                change *= rate
+                change /= np.sqrt(squares, out=squares)
+                v[name][at] -= change
 
 
 def _no_sums() -> dict[str, np.ndarray]:
