@@ -6,9 +6,9 @@ embedding per neighbour and predicts in two steps, first a class of words and
 then the word inside it, so probabilities are normalised at the cost of two short
 softmaxes.
 
-Training covers the whole corpus: every ``MASK_STRIDE``-th word of every document
-is a masked example.  Tasks train on their share with plain numpy and the results
-are averaged in Spark, over several rounds.  Words outside the vocabulary are
+Training covers the whole corpus: every word of every document is a masked example
+in one of several rounds.  Tasks train on their share with plain numpy and the
+results are averaged in Spark after each round.  Words outside the vocabulary are
 represented by their ending, so that every word has a probability.
 """
 
@@ -32,7 +32,6 @@ UNITS = WORDS + ENDINGS
 OUTSIDE = UNITS  # stands before the first and after the last word
 SIDES = (-2, -1, 1, 2)
 WIDTH = 32
-MASK_STRIDE = 16
 ROUNDS = 3
 RATE = 0.1
 CHUNK = 1 << 13  # rows handled at once, which keeps their arrays in the cache
@@ -217,18 +216,23 @@ def _no_sums() -> dict[str, np.ndarray]:
     return {name: np.full(shape, 1.0, dtype=np.float32) for name, shape in SHAPES.items()}
 
 
-def _masked_examples(texts: DataFrame, known) -> DataFrame:
-    """Every ``MASK_STRIDE``-th word with its neighbours, in packed arrays."""
+def _sequences(texts: DataFrame, known) -> DataFrame:
+    """The units of all texts in packed pieces, each with two neighbours of its words on both sides."""
 
     def gather(batches):
         for batch in batches:
             words, counts = _words(batch.column(0))
-            padded, places = _padded(_units(words, known.value), counts)
-            masked = _examples(padded, places[MASK_STRIDE // 2::MASK_STRIDE])
-            parts = [masked[i:i + CHUNK].tobytes() for i in range(0, len(masked), CHUNK)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["examples"])
+            padded, _ = _padded(_units(words, known.value), counts)
+            parts = [padded[i:i + CHUNK + 4].tobytes() for i in range(0, len(padded) - 4, CHUNK)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["units"])
 
-    return stored(texts.mapInArrow(gather, "examples binary"), "masked-words")
+    return stored(texts.mapInArrow(gather, "units binary"), "word-units")
+
+
+def _masked(packed: bytes | pa.Buffer, turn: int, turns: int) -> np.ndarray:
+    """Examples of one piece for one of ``turns`` rounds; together, the rounds mask every word once."""
+    units = np.frombuffer(packed, dtype=np.int16)
+    return _examples(units, np.flatnonzero(units[2:-2] != OUTSIDE)[turn::turns] + 2)
 
 
 def _added(part: pd.DataFrame) -> pd.DataFrame:
@@ -237,15 +241,15 @@ def _added(part: pd.DataFrame) -> pd.DataFrame:
                          "weight": [part["weight"].sum()], "numbers": [total.tobytes()]})
 
 
-def _round(examples: DataFrame, network: Network, rate: float) -> Network:
+def _round(sequences: DataFrame, network: Network, rate: float, turn: int, turns: int) -> Network:
     """Train on every task's share from the same start, and average by number of examples."""
-    start = examples.sparkSession.sparkContext.broadcast(network.flat())
+    start = sequences.sparkSession.sparkContext.broadcast(network.flat())
 
     def train(batches):
         own, sums, seen = Network.from_flat(start.value), _no_sums(), 0
         for batch in batches:
             for packed in batch.column(0):
-                some = np.frombuffer(packed.as_buffer(), dtype=np.int16).reshape(-1, len(SIDES) + 1)
+                some = _masked(packed.as_buffer(), turn, turns)
                 own.train(some, rate, sums)
                 seen += len(some)
         if seen:
@@ -256,7 +260,7 @@ def _round(examples: DataFrame, network: Network, rate: float) -> Network:
                 "piece": np.arange(len(pieces), dtype=np.int32), "branch": TaskContext.get().partitionId(),
                 "weight": float(seen), "numbers": pieces}), preserve_index=False)
 
-    found = examples.mapInArrow(train, _SUM_SCHEMA)
+    found = sequences.mapInArrow(train, _SUM_SCHEMA)
     for _ in range(2):  # add up in branches first, so that no task gathers all results
         found = found.groupBy("piece", F.floor(F.col("branch") / BRANCHES)).applyInPandas(_added, _SUM_SCHEMA)
     rows = found.groupBy("piece").applyInPandas(_added, _SUM_SCHEMA).orderBy("piece").collect()
@@ -269,9 +273,9 @@ def fit(texts: DataFrame, rounds: int = ROUNDS) -> tuple[list[str], Network]:
     """Vocabulary and network from one column of texts; an empty corpus leaves the network as it starts."""
     words = vocabulary(texts)
     known = texts.sparkSession.sparkContext.broadcast(pa.array(words, pa.string()))
-    examples, network = _masked_examples(texts, known), Network()
+    sequences, network = _sequences(texts, known), Network()
     for i in range(rounds):
-        network = _round(examples, network, RATE / (1 + i))
+        network = _round(sequences, network, RATE / (1 + i), i, rounds)
     return words, network
 
 

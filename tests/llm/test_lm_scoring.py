@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -27,6 +28,20 @@ def test_held_out_text_scores_above_shuffled_text(make_docs):
     assert ordered > mean(lm.score(make_docs(held_out), words, lm.Network())) + 3
 
 
+def test_every_word_is_a_training_example(make_docs):
+    texts = make_docs([(1, "a b c"), (2, None), (3, "d")] + [(i, f"e{i} f g " * 700) for i in range(4, 12)]).select("text")
+    words = lm.vocabulary(texts)
+    known = texts.sparkSession.sparkContext.broadcast(lm.pa.array(words))
+    packed = [bytes(r["units"]) for r in lm._sequences(texts.coalesce(1), known).collect()]
+    found = Counter(words[u] for p in packed for turn in range(3) for u in lm._masked(p, turn, 3)[:, -1])
+    assert found == Counter(w for r in texts.collect() for w in (r["text"] or "").split())
+
+
+def test_short_documents_train_the_network(make_docs):
+    _, network = lm.fit(make_docs([(1, "red cat runs")]).select("text"))
+    assert (network.flat() != lm.Network().flat()).any()
+
+
 def test_probabilities_add_up_to_one():
     examples = np.zeros((lm.UNITS, 5), dtype=np.int16)
     examples[:, :4] = [5, lm.OUTSIDE, 4000, 17]
