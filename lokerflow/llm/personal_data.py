@@ -26,8 +26,20 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # User name and password inside a URL, up to its at-sign.
 LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]+:[A-Za-z0-9._~%!$&'*+,;=-]+(?=@)")
-# What may stand between a cue and its number, and the number itself.
-ACCOUNT = re.compile(r"(?:\x20?(?:no\.?|number|nr\.?))?\x20?[:=#]\x20?([A-Z]{0,2}[0-9][0-9A-Z\x20-]{4,32}[0-9A-Z])")
+# What may stand between a cue and its number; its group is the separator, if there is one.
+GAP = re.compile(r"(?:\x20?(?:[Nn]o\.?|NO\.|[Nn]umber|NUMBER|[Nn]r\.?))?\x20?([:=#]?)\x20?")
+ACCOUNT = re.compile(r"[A-Z]{0,2}[0-9][0-9A-Z\x20-]{4,32}[0-9A-Z]")
+# Without a separator, dates, spans of years and amounts are no account numbers.
+BARE_ACCOUNT = re.compile(r"""(?<![A-Za-z])(?!(?:19|20)[0-9]{2}-(?:[0-9]{2}-[0-9]{2}|(?:19|20)[0-9]{2})(?![\x20-]?[0-9]))
+                          [A-Z]{0,2}[0-9](?:[\x20-]?[0-9]){5,33}(?![0-9A-Za-z]|[.,][0-9])""", re.VERBOSE)
+# Characters of an IBAN in each country.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBANS = {country: re.compile(rf"(?<![A-Za-z]){country}[0-9]{{2}}(?:[\x20-]?[0-9A-Z]){{{size - 4}}}(?![0-9A-Za-z])")
+         for size, countries in IBAN_SIZES.items() for country in countries.split()}
 ACCOUNT_CUES = ["account", "iban", "konto", "compte", "cuenta", "rekening"]
 
 EMAIL_LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -68,6 +80,23 @@ def _digits(found: str) -> str:
     return "".join(c for c in found if c in DIGITS)
 
 
+def _iban(found: str) -> bool:
+    """Whether the check digits are right."""
+    signs = [str(int(c, 36)) for c in found if c not in " -"]
+    return int("".join(signs[4:] + signs[:4])) % 97 == 1
+
+
+def _account(text: str, at: int) -> tuple[re.Match | None, bool]:
+    """The number that follows a cue ending before ``at``, and whether it is an account's: an IBAN, or enough digits."""
+    gap = GAP.match(text, at)
+    iban = IBANS.get(text[gap.end():gap.end() + 2])
+    match = iban and iban.match(text, gap.end())
+    if match and _iban(match.group()):
+        return match, True
+    match = (ACCOUNT if gap.group(1) else BARE_ACCOUNT).match(text, gap.end())
+    return match, bool(match) and len(_digits(match.group())) >= 6
+
+
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     """Spans of personal data by start, then kind.
 
@@ -95,13 +124,11 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
         elif kind == "login":
             match = valid = LOGIN.match(text, last + 1)
         else:
-            match = ACCOUNT.match(text, last + 1)
-            valid = match and len(_digits(match.group(1))) >= 6
+            match, valid = _account(text, last + 1)
         if match:
             done[kind] = match.end()
             if valid:
-                found.append((kind, match.start(match.lastindex or 0) if kind == "account" else match.start(),
-                              match.end()))
+                found.append((kind, match.start(), match.end()))
     return in_order(found, KINDS) if found else found
 
 
