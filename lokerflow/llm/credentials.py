@@ -84,7 +84,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans of secrets by start, then kind."""
     assigned = ":" in text or "=" in text
     found = _strong(text, assigned)
-    if assigned:
+    # Without these signs a text has no weak identifier or endpoint; only an access key can then complete a secret.
+    if assigned or any(kind == "access" for kind, *_ in found):
         found += linked_parts(text, found)
     return in_order(found, KINDS) if found else found
 
