@@ -50,8 +50,11 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words."""
-    return packing.pack(_table(spark, tables_dir, "documents"), with_text=False)
+    """Every document's place in training sequences of 2,048 words, none of which holds two near copies."""
+    docs = _table(spark, tables_dir, "documents")
+    copies = simhash.near_duplicate_classes(docs, extra={"cluster": F.xxhash64("text")})
+    merged = copies.select("cluster", F.col("root").alias("whole")).distinct()
+    return packing.pack(docs, merged=merged, with_text=False)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,14 +76,16 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int = CA
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
          cluster: Column | None = None, capacity: int = CAPACITY, per_source: int = PER_SOURCE,
-         group_pieces: int = GROUP_PIECES, with_text: bool = True) -> DataFrame:
+         group_pieces: int = GROUP_PIECES, with_text: bool = True, merged: DataFrame | None = None) -> DataFrame:
     """Training sequences, one row per piece: sequence, position in it, document, piece and its bounds.
 
     ``cluster`` names a document's group of copies, by default documents with
-    equal texts.  Documents without words (NULL texts too) have nothing to pack
-    and no row; repeated rows are pieces of their own; NULL sources count as one
-    source.  Pieces are dealt out evenly, so no source or group of copies can
-    fill a task, and each task packs a bounded number of them.
+    equal texts.  ``merged`` joins groups to larger ones, such as those of near
+    copies: one row ``(cluster, whole)`` for each.  Documents without words
+    (NULL texts too) have nothing to pack and no row; repeated rows are pieces
+    of their own; NULL sources count as one source.  Pieces are dealt out
+    evenly, so no source or group of copies can fill a task, and each task packs
+    a bounded number of them.
     """
     cluster = F.xxhash64(text) if cluster is None else cluster
     kept = [F.col(id_col).alias("id"), F.col(source).alias("source"), cluster.alias("cluster")]
@@ -91,6 +93,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: st
     pieces = (map_texts(docs, text, kept, PIECES_SCHEMA, lambda t: (cut(t, capacity),))
               .select("*", F.explode("pieces").alias("p")).select("id", "source", "cluster", "p.*", *(
                   [F.expr("substring(whole, p.start + 1, p.end - p.start)").alias("text")] if with_text else [])))
+    if merged is not None:
+        pieces = pieces.join(merged, "cluster", "left").withColumn("cluster", F.coalesce("whole", "cluster")).drop("whole")
     pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // group_pieces))
 

@@ -1,7 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
-from lokerflow.llm import packing
+from lokerflow.llm import jobs, packing
 
 
 def test_every_word_is_packed_once_without_conflicts(make_docs):
@@ -29,6 +29,15 @@ def test_tightest_compatible_sequence_is_chosen():
     assert packing.best_fit([7, 6, 3], ["a", "b", "a"], [1, 2, 3], capacity=10, per_source=1) == [0, 1, 1]
 
 
+def test_near_copies_are_kept_apart(spark, make_docs, tmp_path):
+    words = [f"w{i}" for i in range(500)]
+    rows = [(i, " ".join([*words, f"last{i}"]), "en", f"source{i}", 0) for i in range(8)]
+    make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    groups = {r["component_id"] for r in jobs.near_duplicates(spark, str(tmp_path)).collect()}
+    found = jobs.pack_sequences(spark, str(tmp_path)).collect()
+    assert groups == {0} and len(found) == len({r["sequence"] for r in found}) == 8
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = packing.pack(odd_docs).collect()
     assert sum(r["n_words"] for r in found) == 60_000 + 1 + 1 + 5 + 2 * 4
