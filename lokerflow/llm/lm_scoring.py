@@ -9,13 +9,12 @@ softmaxes.
 Training covers the whole corpus: every word of every document is a masked example
 in one of several rounds.  Tasks train on their share with plain numpy and the
 results are averaged in Spark after each round.  Words outside the vocabulary are
-represented by their ending, so that every word has a probability.
+predicted by their ending and then spelled out, byte by byte from the end, so that
+every word has a probability of its own.
 """
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -29,6 +28,10 @@ from .storage import stored
 # Predicted units: frequent words, then endings of all others; in classes of equal size.
 WORDS, ENDINGS, CLASS = 3840, 256, 64
 UNITS = WORDS + ENDINGS
+# Spelling: bytes and the edge of a word, and the groups of two following bytes that they are counted by.
+EDGE, SIGNS, CONTEXTS = 256, 257, 4096
+PAIRS_AT = CONTEXTS * SIGNS
+CELLS = PAIRS_AT + SIGNS * SIGNS
 OUTSIDE = UNITS  # stands before the first and after the last word
 SIDES = (-2, -1, 1, 2)
 WIDTH = 32
@@ -55,20 +58,25 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), np.bincount(owner, minlength=len(texts))
 
 
-def vocabulary(texts: DataFrame) -> list[str]:
-    """The most frequent words over all texts, most frequent first.
-
-    Words are first counted by the magnitude of their frequency, so that only
-    those of the magnitudes in question are sorted.
-    """
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Every word and how often it occurs."""
 
     def count(batches):
         for batch in batches:
             found = pc.value_counts(_words(batch.column(0))[0])
             yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], names=["word", "n"])
 
-    counts = stored(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                    "word-counts")
+    return stored(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                  "word-counts")
+
+
+def vocabulary(texts: DataFrame, counts: DataFrame | None = None) -> list[str]:
+    """The most frequent words over all texts, most frequent first.
+
+    Words are first counted by the magnitude of their frequency, so that only
+    those of the magnitudes in question are sorted.
+    """
+    counts = _word_counts(texts) if counts is None else counts
     above, least = 0, 1
     for bits, words in counts.groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect():
         above, least = above + words, 1 << (bits - 1)
@@ -78,18 +86,86 @@ def vocabulary(texts: DataFrame) -> list[str]:
     return [r["word"] for r in best.orderBy(F.desc("n"), "word").collect()]
 
 
+def _cells(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the spelling of each word is counted, and the number of the word for each of these cells.
+
+    A word is spelled from its end: first its last two bytes, then every byte, and
+    the edge before the first one, after the two that follow it.
+    """
+    words = words.cast(pa.large_binary())
+    ends = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset:words.offset + len(words) + 1]
+    sizes = np.diff(ends) + 1
+    last = np.cumsum(sizes) - 1
+    signs = np.full(sizes.sum(), EDGE, dtype=np.int64)
+    inner = np.ones(len(signs), dtype=bool)
+    inner[last - sizes + 1] = False
+    signs[inner] = np.frombuffer(words.buffers()[2], dtype=np.uint8)[ends[0]:ends[-1]]
+    pairs = signs[1:] * SIGNS + signs[:-1]
+    cells = np.zeros(len(signs), dtype=np.int64)
+    cells[:-2] = _mixed(pairs[1:], CONTEXTS) * SIGNS + signs[:-2]
+    cells[last - 1] = PAIRS_AT + pairs[last - 1]
+    kept = np.ones(len(signs), dtype=bool)
+    kept[last] = False
+    return cells[kept], np.repeat(np.arange(len(sizes)), sizes)[kept]
+
+
+def _mixed(pairs: np.ndarray, size: int) -> np.ndarray:
+    return (pairs * 40503 >> 7) % size
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each cell: of a byte after those that follow it, or of two last bytes inside their unit."""
+    after, pairs = counts[:PAIRS_AT].reshape(CONTEXTS, SIGNS), counts[PAIRS_AT:] + 1
+    usual = after.sum(axis=0) + 1
+    after = (after + SIGNS * usual / usual.sum()) / (after.sum(axis=1, keepdims=True) + SIGNS)
+    units = _mixed(np.arange(len(pairs)), ENDINGS)
+    pairs = pairs / np.bincount(units, weights=pairs, minlength=ENDINGS)[units]
+    return np.log(np.concatenate([after.ravel(), pairs])).astype(np.float32)
+
+
+def _spelling(counts: DataFrame, known) -> np.ndarray:
+    """Log-probabilities of spelling, from all words outside the vocabulary."""
+
+    def count(batches):
+        total = np.zeros(CELLS)
+        for batch in batches:
+            rare = pc.invert(pc.is_in(batch.column(0), known.value))
+            words, times = batch.column(0).filter(rare), batch.column(1).filter(rare).to_numpy(zero_copy_only=False)
+            for i in range(0, len(words), CHUNK):
+                cells, owner = _cells(words[i:i + CHUNK])
+                np.add.at(total, cells, times[i:i + CHUNK][owner])
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["cell", "n"])
+
+    found = counts.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(CELLS)
+    total[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return _log_shares(total)
+
+
 def _units(words: pa.Array, known: pa.Array) -> np.ndarray:
-    """Unit of each word: its place in the vocabulary, or that of its last two letters."""
+    """Unit of each word: its place in the vocabulary, or that of its last two bytes."""
     coded = words.dictionary_encode()
     units = pc.index_in(coded.dictionary, known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
-    rare = units < 0
-    endings = pc.utf8_slice_codeunits(coded.dictionary.filter(pa.array(rare)), -2, None).dictionary_encode()
-    places = np.array([WORDS + zlib.crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()], dtype=np.int32)
-    if rare.any():
-        units[rare] = places[endings.indices.to_numpy(zero_copy_only=False)]
+    rare = np.flatnonzero(units < 0)
+    for i in range(0, len(rare), CHUNK):
+        cells, _ = _cells(coded.dictionary.take(pa.array(rare[i:i + CHUNK])))
+        units[rare[i:i + CHUNK]] = WORDS + _mixed(cells[cells >= PAIRS_AT] - PAIRS_AT, ENDINGS)
     return units[coded.indices.to_numpy(zero_copy_only=False)]
 
 
+def _log_inside(words: pa.Array, units: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """Log-probability of each word inside its unit; 0 for words of the vocabulary."""
+    out, rare = np.zeros(len(units)), units >= WORDS
+    coded = words.filter(pa.array(rare)).dictionary_encode()
+    logs = np.zeros(len(coded.dictionary))
+    for i in range(0, len(logs), CHUNK):
+        cells, owner = _cells(coded.dictionary[i:i + CHUNK])
+        logs[i:i + CHUNK] = np.bincount(owner, weights=spelling[cells])
+    out[rare] = logs[coded.indices.to_numpy(zero_copy_only=False)]
+    return out
+
+
 def _padded(units: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The units with two outside marks around every text, and each unit's place there."""
     places = np.arange(len(units)) + 2 * np.repeat(np.arange(len(counts)), counts) + 2
@@ -133,11 +209,15 @@ def _runs(group: np.ndarray) -> list[tuple[int, slice]]:
     return [(g, slice(a, b)) for g, a, b in zip(groups.tolist(), first.tolist(), [*first[1:].tolist(), len(group)])]
 
 
+_NO_SPELLING = _log_shares(np.zeros(CELLS))
+
+
 class Network:
     """Predicts a word from its neighbours."""
 
     def __init__(self, values: dict[str, np.ndarray] | None = None) -> None:
         rng = np.random.default_rng(11)
+        self.spelling = _NO_SPELLING
         self.values = values or {name: (rng.normal(0, 0.1, shape) if "bias" not in name else np.zeros(shape))
                                  .astype(np.float32) for name, shape in SHAPES.items()}
 
@@ -271,11 +351,13 @@ def _round(sequences: DataFrame, network: Network, rate: float, turn: int, turns
 
 def fit(texts: DataFrame, rounds: int = ROUNDS) -> tuple[list[str], Network]:
     """Vocabulary and network from one column of texts; an empty corpus leaves the network as it starts."""
-    words = vocabulary(texts)
+    counts = _word_counts(texts)
+    words = vocabulary(texts, counts)
     known = texts.sparkSession.sparkContext.broadcast(pa.array(words, pa.string()))
     sequences, network = _sequences(texts, known), Network()
     for i in range(rounds):
         network = _round(sequences, network, RATE / (1 + i), i, rounds)
+    network.spelling = _spelling(counts, known)
     return words, network
 
 
@@ -286,14 +368,17 @@ def score(docs: DataFrame, words: list[str], network: Network, id_col: str = "do
     """
     spark = docs.sparkSession.sparkContext
     known, numbers = spark.broadcast(pa.array(words, pa.string())), spark.broadcast(network.flat())
+    spelling = spark.broadcast(network.spelling)
 
     def per_batch(batches):
         model = Network.from_flat(numbers.value)
         for batch in batches:
             found, counts = _words(batch.column(1))
-            padded, places = _padded(_units(found, known.value), counts)
+            units = _units(found, known.value)
+            padded, places = _padded(units, counts)
             owner = np.repeat(np.arange(len(counts)), counts)
             total = np.zeros(len(counts))
+            total += np.bincount(owner, weights=_log_inside(found, units, spelling.value), minlength=len(counts))
             for i in range(0, len(places), CHUNK):
                 scores = model.log_probabilities(_examples(padded, places[i:i + CHUNK]))
                 total += np.bincount(owner[i:i + CHUNK], weights=scores, minlength=len(counts))

@@ -49,6 +49,20 @@ def test_probabilities_add_up_to_one():
     assert abs(np.exp(lm.Network().log_probabilities(examples)).sum() - 1) < 1e-3
 
 
+def test_rare_words_are_told_apart_by_their_spelling(make_docs):
+    parts = [a + b for a in "bdklmnprst" for b in "ae"]
+    known = [a + b + c for a in parts for b in parts for c in parts]
+    random.Random(3).shuffle(known)
+    words, network = lm.fit(make_docs([(i, " ".join(known[i::50])) for i in range(50)]).select("text"))
+    usual = next(w for w in known if w not in words)
+    found = {r["doc_id"]: r["log_likelihood"] for r in lm.score(
+        make_docs([(1, usual), (2, "xqzv" + usual[-2:])]), words, network).collect()}  # the second word is made up
+    assert found[1] > found[2] + 5
+    after, pairs = np.exp(network.spelling[:lm.PAIRS_AT]), np.exp(network.spelling[lm.PAIRS_AT:])
+    assert np.allclose(after.reshape(lm.CONTEXTS, -1).sum(axis=1), 1, atol=1e-3)
+    assert np.allclose(np.bincount(lm._mixed(np.arange(len(pairs)), lm.ENDINGS), weights=pairs), 1, atol=1e-3)
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = {r["doc_id"]: r for r in lm.pseudo_likelihood(odd_docs).collect()}
     assert (found[1]["n_words"], found[1]["log_likelihood"], found[1]["mean_log_likelihood"]) == (0, 0.0, None)
