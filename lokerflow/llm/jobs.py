@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, lm_scoring, mixing, packing, personal_data as pii, quality, simhash, spans, token_counts, topk_search, warc
+from . import (
+    credentials, decontamination, lm_scoring, mixing, packing, personal_data as pii, quality, simhash, spans,
+    token_alignment, token_counts, topk_search, vector_codes, warc,
+)
+from ..config import broadcast_if_small
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +81,30 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches for every vector whose number is divisible by 20, among all others."""
     return topk_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as eight codes of 16 entries each, with its error and that of all vectors of its label."""
+    coded = vector_codes.compress(_table(spark, tables_dir, "embeddings"), keep=["vec_id", "label"])
+    rows = coded.codes
+    by_label = rows.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    listed = ",".join(str(x) for entries in coded.codebooks for entry in entries for x in entry)
+    return (rows.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.sha2(F.lit(listed), 256).alias("codebooks_sha256")))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: common groups, overlaps, and how usual each overlap is."""
+    aligned = token_alignment.align(_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.usual_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def find_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document shares with the benchmark's items."""
+    found = decontamination.benchmark_overlaps(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
