@@ -1,8 +1,8 @@
 """The extract job: stored listing and detail pages to one raw batch of postings.
 
 Listing pages of the search are parsed into job cards, each card link is
-paired with every stored fetch of its detail page, the detail pages are
-parsed once each, and a card yields a posting when every field except the
+paired with every stored fetch of its detail page, the linked detail pages are
+parsed once each (the others are not parsed), and a card yields a posting when every field except the
 salary is present.  The other cards go to a rejects frame with the reason.
 The batch is stamped with one scrape time and written as a headed CSV.
 """
@@ -42,7 +42,7 @@ def extract_postings(pages: DataFrame, keyword: str = "", host: str = DEFAULT_HO
     # Each parse runs once per run: the cards and the paired detail fields feed
     # both the postings and the rejects, so they are checkpointed after parsing.
     cards = X.job_cards(listings).checkpoint(eager=True)
-    followed = X.follow_links(X.card_links(cards), pages)
+    followed = X.follow_links(X.card_links(cards), pages).checkpoint(eager=True)
     paired = X.follow_with_fields(followed, pages).checkpoint(eager=True)
     stamp = F.lit(scraped_at) if scraped_at is not None else listing_fetch_time(listings)
     postings = X.complete_postings(paired, stamp)
