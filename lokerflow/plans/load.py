@@ -32,6 +32,7 @@ from ..sources.csv_files import export_postings, latest_raw_batch, read_raw_batc
 from ..sources.tables import append_staging, read_postings, read_staging, write_postings
 from ..sources.versions import write_version
 from .extract import extract_postings
+from .totals import note_dates, renew_totals
 from .transform import transform_postings
 
 
@@ -51,13 +52,16 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def run_daily_load(spark: SparkSession, raw: DataFrame, geo: DataFrame, load_date,
                    staging_path: str, postings_path: str, export_root: str | None = None,
-                   mode: str = "append", null_safe: bool | None = None) -> LoadResult:
+                   mode: str = "append", null_safe: bool | None = None,
+                   totals_root: str | None = None) -> LoadResult:
     """One scheduled day: stage ``raw``, transform the day, store and export.
 
     ``mode='append'`` (default) adds new postings under their dates and
     matches keys NULL-safely, so a rerun of the day adds nothing.
     ``mode='replace_dates'`` is the legacy behaviour: the new rows
     replace whole date partitions and NULL key parts never match.
+    ``totals_root`` holds stored totals (:mod:`totals`), which are then
+    renewed for the dates that received postings.
     """
     if null_safe is None:
         null_safe = mode == "append"
@@ -68,7 +72,11 @@ def run_daily_load(spark: SparkSession, raw: DataFrame, geo: DataFrame, load_dat
                              null_safe=null_safe, batch_rows=batch_rows)
     new = _materialize(new)
     n = new.count()
+    if totals_root:
+        note_dates(new, totals_root)
     write_postings(new, postings_path, mode)
+    if totals_root:
+        renew_totals(spark, postings_path, totals_root)
     export = export_postings(read_postings(spark, postings_path), export_root) if export_root else None
     return LoadResult([load_date], n, export, new)
 

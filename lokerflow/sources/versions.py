@@ -29,6 +29,15 @@ def write_version(spark: SparkSession, root: str, prefix: str, write: Callable[[
     return f"{root}/{name}"
 
 
+def finished_versions(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folder names of all finished versions with this prefix, oldest first."""
+    try:
+        finished = spark.read.schema("prefix string, name string").parquet(f"{root.rstrip('/')}/{LEDGER}")
+        return sorted(r[0] for r in finished.where(F.col("prefix") == prefix).select("name").collect())
+    except AnalysisException:
+        return []
+
+
 def latest_version(spark: SparkSession, root: str, prefix: str) -> str | None:
     """Path of the newest finished version under ``root``; None if there is none."""
     root = root.rstrip("/")
