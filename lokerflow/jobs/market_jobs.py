@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import fresh_path
-from ..operators import categories, market, repairs
+from ..operators import categories, market, repairs, skill_graph
 from ..sources.tables import read_postings
 from .common import tables
 
@@ -52,6 +52,22 @@ def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.suggest_categories(tables(spark, tables_dir)("posting_history"))
 
 
+def vacancy_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long vacancies of each category stay listed, with open ones counted as still listed."""
+    return market.vacancy_survival(tables(spark, tables_dir)("staged_postings"))
+
+
+def fair_company_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What companies pay, with means of few offers drawn towards the overall mean."""
+    return market.fair_company_pay(tables(spark, tables_dir)("staged_postings"))
+
+
+def related_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills lie near each other in employers' postings."""
+    t = tables(spark, tables_dir)
+    return skill_graph.related_skills(t("skill_requests"), t("posting_history"))
+
+
 VACANCY_SPELLS_SQL = """
 WITH seen AS (
   SELECT DISTINCT job_titles, company, try_cast(substr(scraped_at, 1, 10) AS DATE) AS day FROM staged_postings

@@ -29,15 +29,19 @@ def skill_gap(requests: DataFrame, postings: DataFrame) -> DataFrame:
         "word", "request_count", F.coalesce("posting_count", F.lit(0)).cast("long").alias("posting_count"))
 
 
+def scrape_day(scraped_at: str) -> Column:
+    """The date in the first ten characters of a scrape time; NULL if there is none."""
+    day = F.substring(scraped_at, 1, 10)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date"))
+
+
 def vacancy_spells(staged: DataFrame, keys: tuple[str, ...] = tuple(POSTING_KEY)) -> DataFrame:
     """Unbroken stays of each vacancy on the board, in scrape days.
 
     Days without any scrape are no gaps: days are numbered over the whole
     table, and a spell is a run of successive numbers.  NULL keys are equal.
     """
-    day = F.when(F.substring("scraped_at", 1, 10).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                 F.expr("try_cast(substring(scraped_at, 1, 10) AS date)"))
-    seen = staged.select(*keys, day.alias("day")).where("day IS NOT NULL").distinct()
+    seen = staged.select(*keys, scrape_day("scraped_at").alias("day")).where("day IS NOT NULL").distinct()
     # One row per scrape day, so a single window over them stays small.
     days = seen.select("day").distinct().select(
         "day", F.row_number().over(Window.orderBy("day")).alias("number"),
@@ -81,3 +85,53 @@ def salary_benchmark(staged: DataFrame) -> DataFrame:
     return offers.groupBy("category").agg(
         F.count(F.lit(1)).alias("offers"), F.min("monthly").alias("lowest"), F.median("monthly").alias("median"),
         F.max("monthly").alias("highest"))
+
+
+def vacancy_survival(staged: DataFrame) -> DataFrame:
+    """Per category, the share of vacancies listed for longer than each number of scrape days.
+
+    A product-limit (Kaplan-Meier) estimate: vacancies that are still open count as
+    listed for at least as long as so far.  Stays that include the first scrape day have no known
+    beginning and are left out.  Returns ``(category, scrape_days, at_risk, ended, still_listed)`` for
+    the numbers of days after which some vacancy ended.
+    """
+    spells = vacancy_spells(staged.withColumn("category", P.extract_category("classification")), (*POSTING_KEY, "category"))
+    first_day = staged.agg(F.min(scrape_day("scraped_at"))).scalar()
+    lasted = (spells.where((F.col("category") != "") & (F.col("first_seen") > first_day))
+              .groupBy("category", "scrape_days").agg(
+                  F.count(F.lit(1)).alias("spells"), F.count_if(~F.col("still_open")).alias("ended")))
+    # At most a row per category and number of scrape days is left.
+    longest_first = Window.partitionBy("category").orderBy(F.desc("scrape_days"))
+    shortest_first = Window.partitionBy("category").orderBy("scrape_days")
+    return (lasted.withColumn("at_risk", F.sum("spells").over(longest_first)).where("ended > 0")
+            .withColumn("still_listed", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first))
+            .select("category", "scrape_days", "at_risk", "ended", "still_listed"))
+
+
+def fair_company_pay(staged: DataFrame) -> DataFrame:
+    """Mean monthly salary per company, and the same drawn towards the overall mean where it rests on few offers.
+
+    How far it is drawn follows from how much offers differ within companies and how
+    much companies differ (both estimated from all offers).
+    Returns ``(company, offers, mean_salary, fair_salary)``.
+    """
+    offers = (staged.where("salary IS NOT NULL").select("job_titles", "company", "salary").distinct()
+              .where(~F.col("company").isin("", "NA")).withColumn("monthly", monthly_salary("salary"))
+              .where("monthly IS NOT NULL"))
+    companies = offers.groupBy("company").agg(
+        F.count(F.lit(1)).alias("offers"), F.avg("monthly").alias("mean_salary"),
+        (F.var_pop("monthly") * F.count(F.lit(1))).alias("within"))
+    n, m = F.col("offers").cast("double"), F.col("mean_salary")
+    overall = companies.agg((F.sum(n * m) / F.sum(n))).scalar()
+
+    def ratio(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+    spread = companies.agg(
+        ratio(F.sum("within"), F.sum(n) - F.count(F.lit(1))).alias("s"), F.sum(n * (m - overall) ** 2).alias("between"),
+        (F.count(F.lit(1)) - 1).alias("others"), (F.sum(n) - ratio(F.sum(n * n), F.sum(n))).alias("weight"))
+    parts = spread.select(F.struct("s", F.greatest(
+        F.lit(0.0), ratio(F.col("between") - F.col("others") * F.col("s"), F.col("weight"))).alias("b"))).scalar()
+    s, b = parts["s"], parts["b"]
+    return companies.select("company", "offers", "mean_salary",
+                            (overall + (m - overall) * ratio(b, b + s / n)).alias("fair_salary"))

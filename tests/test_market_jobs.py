@@ -1,8 +1,10 @@
 """Market and upkeep jobs against reference SQL, plain Python and hand-worked rows."""
 
+import itertools
 import os
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -97,3 +99,113 @@ def test_pages_to_fetch(spark, folder):
     found = {r["link"]: (r["card_count"], r["failed_fetches"]) for r in
              extract_jobs.detail_pages_to_fetch(spark, folder).collect()}
     assert found == {link: (n, tries[link]) for link, n in cards if link not in good}
+
+
+def test_suggestions_ignore_the_pair_s_own_category(spark):
+    """Giving a pair another category, new or known, changes other suggestions at most, never its own."""
+    from lokerflow.operators.categories import suggest_categories
+    rng = random.Random(2)
+    words = {"IT": ["data", "engineer", "web"], "Sales": ["sales", "toko"], "HR": ["staff", "people", "data"]}
+    rows = [(" ".join(rng.choices(words[c], k=2)), f"PT {rng.randrange(9)}", c) for c in rng.choices(list(words), k=60)]
+    rows += [(None, "PT 1", "IT"), ("unheard", None, "HR"), ("", "PT 2", None)]
+
+    def suggested(table):
+        made = spark.createDataFrame(table, "job_titles string, company string, classification string")
+        found = {}
+        for r in suggest_categories(made).collect():
+            assert found.setdefault((r["job_titles"], r["company"]), r["suggested"]) == r["suggested"]
+        return found
+
+    before = suggested(rows)
+    for pair in [rows[0][:2], rows[7][:2], (None, "PT 1"), ("unheard", None)]:
+        for other in ("ONLY-HERE", "Sales", None):
+            assert suggested([(*r[:2], other if r[:2] == pair else r[2]) for r in rows])[pair] == before[pair]
+    assert suggested([("a", "b", None), ("c", "d", "")]) == {("a", "b"): None, ("c", "d"): None}
+    assert suggested([("a", "b", "IT"), ("c", "d", None)]) == {("a", "b"): "IT", ("c", "d"): "IT"}
+
+
+def test_vacancy_survival(spark, folder):
+    """Against a plain product over the spells of each category."""
+    staged = stored(spark, folder, "staged_postings")
+    first = min(r[0] for r in staged.select(market.scrape_day("scraped_at")).collect() if r[0])
+    keyed = staged.withColumn("category", market.P.extract_category("classification"))
+    spells = defaultdict(list)
+    for r in market.vacancy_spells(keyed, ("job_titles", "company", "category")).collect():
+        if r["category"] and r["first_seen"] > first:
+            spells[r["category"]].append((r["scrape_days"], r["still_open"]))
+    expected = {}
+    for category, some in spells.items():
+        left = 1.0
+        for days in sorted({d for d, open_ in some if not open_}):
+            risk, ended = sum(d >= days for d, _ in some), sum(d == days and not open_ for d, open_ in some)
+            left *= 1 - ended / risk
+            expected[category, days] = (risk, ended, pytest.approx(left))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in M.vacancy_survival(spark, folder).collect()}
+    assert found == expected and expected
+
+
+def test_fair_company_pay(spark, folder):
+    staged = stored(spark, folder, "staged_postings")
+    pay = defaultdict(list)
+    for r in staged.select("job_titles", "company", "salary").distinct().withColumn("m", market.monthly_salary("salary")).collect():
+        if r["m"] is not None and r["company"] not in (None, "", "NA"):
+            pay[r["company"]].append(r["m"])
+    total, groups = sum(map(len, pay.values())), len(pay)
+    overall = sum(map(sum, pay.values())) / total
+    means = {c: sum(p) / len(p) for c, p in pay.items()}
+    s = sum((x - means[c]) ** 2 for c, p in pay.items() for x in p) / (total - groups)
+    b = (sum(len(p) * (means[c] - overall) ** 2 for c, p in pay.items()) - (groups - 1) * s) / (
+        total - sum(len(p) ** 2 for p in pay.values()) / total)
+    b = max(b, 0)
+    expected = {c: (len(p), pytest.approx(means[c]), pytest.approx(overall + (means[c] - overall) * b / (b + s / len(p))))
+                for c, p in pay.items()}
+    assert {r[0]: tuple(r)[1:] for r in M.fair_company_pay(spark, folder).collect()} == expected
+
+
+def test_fair_pay_of_one_offer_each_and_of_none(spark):
+    rows = spark.createDataFrame([("a", "X", "Rp 4 jt"), ("a", "X", "Rp 4 jt"), ("b", "Y", "Rp 6 jt"), ("c", "NA", "Rp 1 jt")],
+                                 "job_titles string, company string, salary string")
+    found = {tuple(r) for r in market.fair_company_pay(rows).collect()}
+    assert found == {("X", 1, 4e6, 4e6), ("Y", 1, 6e6, 6e6)}
+    assert market.fair_company_pay(rows.limit(0)).count() == 0
+
+
+def plain_walk(links, restart=0.15, steps=400):
+    nodes = sorted({a for a, _ in links})
+    out = {a: sum(w for (x, _), w in links.items() if x == a) for a in nodes}
+    shares = {}
+    for start in nodes:
+        at, spent = {start: 1.0}, defaultdict(float)
+        for _ in range(steps):
+            for node, p in at.items():
+                spent[node] += restart * p
+            then = defaultdict(float)
+            for (a, b), w in links.items():
+                if a in at:
+                    then[b] += (1 - restart) * at[a] * w / out[a]
+            at = then
+        shares |= {(start, b): p for b, p in spent.items() if b != start}
+    return shares
+
+
+def test_related_skills(spark, folder):
+    def words(text):
+        return set(re.sub("[^a-z]+", " ", (text or "").lower()).split())
+
+    asked = set().union(*(words(r["skills"]) for r in stored(spark, folder, "skill_requests").collect()))
+    links = Counter()
+    for r in stored(spark, folder, "posting_history").select("qualifications").collect():
+        links.update(itertools.permutations(sorted(words(r[0]) & asked), 2))
+    found = {tuple(r)[:2]: r["score"] for r in M.related_skills(spark, folder).collect()}
+    assert found == pytest.approx(plain_walk(links))
+
+
+def test_walk_over_several_blocks(spark):
+    """A made-up graph of two parts, cut in blocks that it does not fill."""
+    from lokerflow.operators.skill_graph import walk_shares
+    links = {(a, b): w for x, y, w in [("a", "b", 3), ("b", "c", 1), ("c", "d", 2), ("d", "e", 1), ("f", "g", 5)]
+             for a, b in ((x, y), (y, x))}
+    table = spark.createDataFrame([(*k, w) for k, w in links.items()], "a string, b string, weight long")
+    found = {tuple(r)[:2]: r["score"] for r in walk_shares(table, block=3).collect()}
+    assert found == pytest.approx(plain_walk(links)) and ("a", "f") not in found
+    assert walk_shares(table.limit(0)).count() == 0
