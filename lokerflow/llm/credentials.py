@@ -9,7 +9,7 @@ in a configuration block that holds a key identifier, its secret and a host.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame
 
@@ -47,37 +47,46 @@ def _strong(text: str, assigned: bool) -> list[tuple[str, int, int]]:
 
 
 def _weak(text: str) -> list[tuple[str, int, int]]:
+    """Identifiers, endpoints and random-looking strings; what stands inside an address belongs to the address."""
     found = [("identifier", *m.span(1)) for m in IDENTIFIER.finditer(text)]
-    found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+    endpoints = [m.span() for m in ENDPOINT.finditer(text)]
+    starts = [start for start, _ in endpoints]
     for m in RANDOM.finditer(text):
-        part = m.group()
+        part, before = m.group(), bisect_right(starts, m.end() - 1) - 1
+        if before >= 0 and endpoints[before][1] > m.start():
+            continue
         if any(c.isdigit() for c in part) and any(c.islower() for c in part) and any(c.isupper() for c in part):
             found.append(("secret", *m.span()))
-    return found
-
-
-def _near(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Whether a span, other than this one, lies within reach; spans are sorted and do not nest."""
-    at = bisect_left(spans, (start, end))
-    return any(0 <= i < len(spans) and spans[i] != (start, end)
-               and spans[i][0] <= end + REACH and spans[i][1] >= start - REACH for i in (at - 1, at, at + 1))
+    return found + [("endpoint", *span) for span in endpoints]
 
 
 def linked_parts(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Weak parts that have a complementary part, weak or strong, within reach in their section."""
+    """Weak parts that have a complementary part, weak or strong, within reach in their section.
+
+    Parts that overlap do not complete each other.
+    """
     weak = _weak(text)
     if not weak:
         return []
     breaks = [m.start() for m in SECTION.finditer(text)]
-    sections: dict[tuple[int, str], list[tuple[int, int]]] = {}
+    # Where the parts of each role start and end, both in rising order.
+    sections: dict[tuple[int, str], tuple[list[int], list[int]]] = {}
     for kind, start, end in [*weak, *strong]:
-        sections.setdefault((bisect_left(breaks, start), ROLES.get(kind, kind)), []).append((start, end))
-    for spans in sections.values():
-        spans.sort()
+        starts, ends = sections.setdefault((bisect_left(breaks, start), ROLES.get(kind, kind)), ([], []))
+        starts.append(start)
+        ends.append(end)
+    for edges in sections.values():
+        for places in edges:
+            places.sort()
+
+    def near(section: int, role: str, start: int, end: int) -> bool:
+        starts, ends = sections.get((section, role), ([], []))
+        behind, before = bisect_left(starts, end), bisect_right(ends, start) - 1
+        return (behind < len(starts) and starts[behind] <= end + REACH) or (before >= 0 and ends[before] >= start - REACH)
+
     taken = {(start, end) for _, start, end in strong}
     return [(kind, start, end) for kind, start, end in weak if (start, end) not in taken
-            and any(_near(sections.get((bisect_left(breaks, start), other), []), start, end)
-                    for other in COMPLEMENTS[kind])]
+            and any(near(bisect_left(breaks, start), other, start, end) for other in COMPLEMENTS[kind])]
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -90,6 +99,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     return in_order(found, KINDS) if found else found
 
 
+def parts_to_mask(text: str) -> list[tuple[str, int, int]]:
+    """Spans that must not stay in a text, all of the kind ``secret``; addresses and user names may stay."""
+    return [("secret", start, end) for kind, start, end in find_secrets(text) if kind not in ("identifier", "endpoint")]
+
+
 def secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id and the ``spans`` of secrets in its whole text (none for a NULL text)."""
     return map_texts(docs, text, [id_col], SPANS_SCHEMA, lambda t: (find_secrets(t),))

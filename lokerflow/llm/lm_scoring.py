@@ -38,7 +38,10 @@ WIDTH = 32
 ROUNDS = 3
 RATE = 0.1
 CHUNK = 1 << 13  # rows handled at once, which keeps their arrays in the cache
-STEP = 512  # examples in one training step
+# Examples in one training step: few at first, then a share of those that the task has seen.
+LEAST_STEP, MOST_STEP, STEP_SHARE = 512, 4096, 1 / 8
+STRETCH = ROUNDS * MOST_STEP  # words that are kept together for training
+SHARES = 16_384  # tasks that train at most; each sends all parameters once a round
 SAFE = 80  # exponentials of smaller logits neither overflow nor vanish
 # Parameters travel in pieces of this many numbers.
 PIECE = 1 << 15
@@ -259,11 +262,14 @@ class Network:
                       + _log_chosen(self._word_logits(hidden, _runs(group)), inside))
         return out
 
-    def train(self, examples: np.ndarray, rate: float, sums: dict[str, np.ndarray]) -> None:
-        """One pass of adaptive gradient steps; ``sums`` holds the squared gradients so far."""
+    def train(self, examples: np.ndarray, rate: float, sums: dict[str, np.ndarray], seen: int = 0) -> None:
+        """One pass of adaptive gradient steps; ``sums`` holds the squared gradients of the ``seen`` examples so far."""
         v = self.values
-        for start in range(0, len(examples), STEP):
-            part = examples[start:start + STEP]
+        start = 0
+        while start < len(examples):
+            size = min(MOST_STEP, max(LEAST_STEP, int((seen + start) * STEP_SHARE)))
+            part = examples[start:start + size]
+            start += size
             part = part[np.argsort(part[:, -1], kind="stable")]
             hidden, (group, inside) = self._hidden(part), np.divmod(part[:, -1], CLASS)
             runs = _runs(group)
@@ -303,7 +309,7 @@ def _sequences(texts: DataFrame, known) -> DataFrame:
         for batch in batches:
             words, counts = _words(batch.column(0))
             padded, _ = _padded(_units(words, known.value), counts)
-            parts = [padded[i:i + CHUNK + 4].tobytes() for i in range(0, len(padded) - 4, CHUNK)]
+            parts = [padded[i:i + STRETCH + 4].tobytes() for i in range(0, len(padded) - 4, STRETCH)]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["units"])
 
     return stored(texts.mapInArrow(gather, "units binary"), "word-units")
@@ -330,7 +336,7 @@ def _round(sequences: DataFrame, network: Network, rate: float, turn: int, turns
         for batch in batches:
             for packed in batch.column(0):
                 some = _masked(packed.as_buffer(), turn, turns)
-                own.train(some, rate, sums)
+                own.train(some, rate, sums, seen)
                 seen += len(some)
         if seen:
             from pyspark import TaskContext
@@ -340,7 +346,7 @@ def _round(sequences: DataFrame, network: Network, rate: float, turn: int, turns
                 "piece": np.arange(len(pieces), dtype=np.int32), "branch": TaskContext.get().partitionId(),
                 "weight": float(seen), "numbers": pieces}), preserve_index=False)
 
-    found = sequences.mapInArrow(train, _SUM_SCHEMA)
+    found = sequences.coalesce(SHARES).mapInArrow(train, _SUM_SCHEMA)
     for _ in range(2):  # add up in branches first, so that no task gathers all results
         found = found.groupBy("piece", F.floor(F.col("branch") / BRANCHES)).applyInPandas(_added, _SUM_SCHEMA)
     rows = found.groupBy("piece").applyInPandas(_added, _SUM_SCHEMA).orderBy("piece").collect()

@@ -9,6 +9,7 @@ number and validates it, so everything else in the text is read only once.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from .spans import SPANS_SCHEMA, in_order
 from .text import map_texts
 
+Finder = Callable[[str], list[tuple[str, int, int]]]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "login", "account"]
 
@@ -28,10 +30,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]+:[A-Za-z0-9._~%!$&'*+,;=-]+(?=@)")
 # What may stand between a cue and its number; its group is the separator, if there is one.
 GAP = re.compile(r"(?:\x20?(?:[Nn]o\.?|NO\.|[Nn]umber|NUMBER|[Nn]r\.?))?\x20?([:=#]?)\x20?")
-ACCOUNT = re.compile(r"[A-Z]{0,2}[0-9][0-9A-Z\x20-]{4,32}[0-9A-Z]")
-# Without a separator, dates, spans of years and amounts are no account numbers.
-BARE_ACCOUNT = re.compile(r"""(?<![A-Za-z])(?!(?:19|20)[0-9]{2}-(?:[0-9]{2}-[0-9]{2}|(?:19|20)[0-9]{2})(?![\x20-]?[0-9]))
-                          [A-Z]{0,2}[0-9](?:[\x20-]?[0-9]){5,33}(?![0-9A-Za-z]|[.,][0-9])""", re.VERBOSE)
+# Dates, spans of years and amounts with decimals are no account numbers.
+NO_DATE = r"(?!(?:19|20)[0-9]{2}-(?:[0-9]{2}-[0-9]{2}|(?:19|20)[0-9]{2})(?![\x20-]?[0-9]))"
+ACCOUNT = re.compile(NO_DATE + r"[A-Z]{0,2}[0-9][0-9A-Z\x20-]{4,32}[0-9A-Z](?![0-9]*[.,][0-9])")
+BARE_ACCOUNT = re.compile(r"(?<![A-Za-z])" + NO_DATE + r"[A-Z]{0,2}[0-9](?:[\x20-]?[0-9]){5,33}(?![0-9A-Za-z]|[.,][0-9])")
 # Characters of an IBAN in each country.
 IBAN_SIZES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -132,10 +134,15 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     return in_order(found, KINDS) if found else found
 
 
-def masking_edits(text: str) -> list[tuple[int, int, str]]:
-    """Replacements (start, end, new text) of every span, or run of overlapping spans, by its kind, as in ``<EMAIL>``."""
-    edits: list[tuple[int, int, str]] = []
-    for kind, start, end in find_personal_data(text):
+def masking_edits(text: str, also: Finder | None = None) -> list[tuple[int, int, str]]:
+    """Replacements (start, end, new text) of every span, or run of overlapping spans, by its kind, as in ``<EMAIL>``.
+
+    ``also`` finds further spans to mask.
+    """
+    found, edits = find_personal_data(text), []
+    if also and (more := also(text)):
+        found = sorted([*found, *more], key=lambda s: s[1])
+    for kind, start, end in found:
         if edits and start < edits[-1][1]:
             edits[-1] = (edits[-1][0], max(end, edits[-1][1]), edits[-1][2])
         else:
@@ -143,10 +150,10 @@ def masking_edits(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
-def mask_text(text: str) -> str:
+def mask_text(text: str, also: Finder | None = None) -> str:
     """The text with its masking edits applied."""
     parts, done = [], 0
-    for start, end, new in masking_edits(text):
+    for start, end, new in masking_edits(text, also):
         parts += [text[done:start], new]
         done = end
     return "".join([*parts, text[done:]])
@@ -157,15 +164,16 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -
     return map_texts(docs, text, [id_col], SPANS_SCHEMA, lambda t: (find_personal_data(t),))
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
-    """The documents with personal data masked in their texts.
+def mask_personal_data(docs: DataFrame, text: str = "text", length: str = "n_chars",
+                       also: Finder | None = None) -> DataFrame:
+    """The documents with personal data masked in their texts, and what ``also`` finds in them.
 
     NULL texts stay NULL.  A ``length`` column, where there is one, follows the
     new text; all other columns are returned as they are.
     """
     others = [c for c in docs.columns if c != text]
-    row = F.struct(F.col(text).isNull().alias("__none"), *[F.col(f"`{c}`") for c in others]).alias("__row")
-    masked = map_texts(docs, text, [row], "__masked string", lambda t: (mask_text(t),))
+    row = F.struct(F.col(text).isNull().alias("__none"), *[F.col(f"`{c.replace('`', '``')}`") for c in others]).alias("__row")
+    masked = map_texts(docs, text, [row], "__masked string", lambda t: (mask_text(t, also),))
     new = F.when(~F.col("__row.__none"), F.col("__masked"))
     out = {c: F.col("__row").getField(c) for c in others} | {text: new}
     if length in others:

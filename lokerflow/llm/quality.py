@@ -27,7 +27,7 @@ STATS_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long
 FLOORS = [0.10, 0.08, 0.06, 0.05, 0.15, 0.15]
 # Share of the vectors that the estimate rests on, and steps towards it.
 CORE_SHARE, STEPS = 0.75, 6
-# Groups with fewer rows share one estimate per language, then one for all.
+# Groups with fewer rows are judged by the estimate of their whole language, or of all languages.
 LEAST_ROWS = 200
 # Words at which a document's distance counts half: short texts scatter by chance.
 HALF_WEIGHT_WORDS = 60
@@ -127,19 +127,22 @@ def _fit(core: DataFrame) -> DataFrame:
 
 
 def strata(stats: DataFrame, least_rows: int = LEAST_ROWS) -> DataFrame:
-    """The group whose estimate judges each language and source: ``(lang, source, stratum)``.
+    """The groups that judge and are taught by each language and source: ``(lang, source, stratum, teaches)``.
 
-    Groups below ``least_rows`` share one estimate per language, then one
-    over all languages; the last has NULL when even that is too small.
+    A source with at least ``least_rows`` documents in a language is judged by its own estimate, others by
+    that of all documents in their language, or if these are too few, of all documents.
+    ``teaches`` lists all estimates that a document takes part in, as far as they are needed.
     """
     counts = stats.where("not base_failed").groupBy("lang", "source").count()
-    own = F.col("count") >= least_rows
-    by_lang = (counts.where(~own).groupBy("lang").agg(F.sum("count").alias("lang_rows")))
-    rest = by_lang.where(F.col("lang_rows") < least_rows).agg(F.sum("lang_rows")).first()[0] or 0
-    named = counts.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
-    return named.select("lang", "source", F.when(own, F.to_json(F.array("lang", "source")))
-                        .when(F.col("lang_rows") >= least_rows, F.to_json(F.array("lang")))
-                        .when(F.lit(rest >= least_rows), F.lit("[]")).alias("stratum"))
+    by_lang = counts.groupBy("lang").agg(F.sum("count").alias("lang_rows"), (F.min("count") < least_rows).alias("small"))
+    named = counts.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
+    own, lang, every = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")
+    few = F.col("lang_rows") < least_rows
+    any_few = by_lang.agg(F.coalesce(F.max(few), F.lit(False))).first()[0]
+    return named.select(
+        "lang", "source", F.when(F.col("count") >= least_rows, own).when(~few, lang).otherwise(every).alias("stratum"),
+        F.array_compact(F.array(F.when(F.col("count") >= least_rows, own), F.when(F.col("small") & ~few, lang),
+                                F.when(F.lit(any_few), every))).alias("teaches"))
 
 
 def outlier_model(stats: DataFrame) -> DataFrame:
@@ -152,9 +155,8 @@ def outlier_model(stats: DataFrame) -> DataFrame:
     """
     groups = stored(strata(stats), "strata")
     same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
-    named = groups.select(F.col("lang").alias("l"), F.col("source").alias("s"), "stratum")
-    rows = (stats.where("not base_failed").join(named, same)
-            .where("stratum is not null").select("stratum", *FEATURES))
+    taught = groups.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.explode("teaches").alias("stratum"))
+    rows = stats.where("not base_failed").join(taught, same).select("stratum", *FEATURES)
     start = F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES])
     flat = np.diag(1 / np.square(FLOORS)).ravel().tolist()
     model = rows.groupBy("stratum").agg(start.alias("centre")).withColumn("precision", F.array(*map(F.lit, flat)))
@@ -168,17 +170,18 @@ def outlier_model(stats: DataFrame) -> DataFrame:
     p = len(FEATURES)
     scale = F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / _chi2_point(0.0, p))
     limits = far.groupBy("stratum").agg((scale * _chi2_point(CUTOFF, p)).alias("limit"))
-    return stored(groups.join(model.join(limits, "stratum"), "stratum", "left"), "outlier-model")
+    return stored(groups.drop("teaches").join(model.join(limits, "stratum"), "stratum", "left"), "outlier-model")
 
 
 def judged(stats: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``outlier_distance`` and ``kept``; rows whose group has no estimate pass on the limits alone."""
+    """Add ``outlier_distance`` and ``kept``."""
     named = model.withColumnsRenamed({"lang": "__l", "source": "__s"})
     same = F.col("lang").eqNullSafe(F.col("__l")) & F.col("source").eqNullSafe(F.col("__s"))
     weight = F.col("n_words") / (F.col("n_words") + HALF_WEIGHT_WORDS)
     far = stats.join(named, same, "left").withColumn("outlier_distance", weight * _distance())
-    kept = ~F.col("base_failed") & (F.col("limit").isNull() | (F.col("outlier_distance") <= F.col("limit")))
-    return far.withColumn("kept", kept).drop("__l", "__s", "stratum", "centre", "precision", "limit")
+    # Every language and source with a document that passes the limits has an estimate.
+    kept = ~F.col("base_failed") & (F.col("outlier_distance") <= F.col("limit"))
+    return far.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("__l", "__s", "stratum", "centre", "precision", "limit")
 
 
 def document_statistics(docs: DataFrame, keep: list) -> DataFrame:

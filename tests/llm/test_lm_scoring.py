@@ -49,6 +49,24 @@ def test_probabilities_add_up_to_one():
     assert abs(np.exp(lm.Network().log_probabilities(examples)).sum() - 1) < 1e-3
 
 
+def test_a_score_is_the_sum_over_words(make_docs):
+    """One word at a time, with the whole softmax written out."""
+    rng = random.Random(7)
+    text = sentences(rng, 50) + " unusual cat"
+    words, network = lm.fit(make_docs([(i, sentences(rng, 200)) for i in range(30)]).select("text"))
+    known, v = lm.pa.array(words), network.values
+    units = [int(u) for u in lm._units(lm.pa.array(text.split()), known)]
+    total = float(lm._log_inside(lm.pa.array(text.split()), np.array(units), network.spelling).sum())
+    for at, unit in enumerate(units):
+        sides = [units[at + s] if 0 <= at + s < len(units) else lm.OUTSIDE for s in lm.SIDES]
+        hidden = np.tanh(sum(v["context"][i][u] for i, u in enumerate(sides)))
+        for logits, right in ((v["class_out"] @ hidden + v["class_bias"], unit // lm.CLASS),
+                              (v["word_out"][unit // lm.CLASS] @ hidden + v["word_bias"][unit // lm.CLASS], unit % lm.CLASS)):
+            total += float(logits[right] - np.log(np.exp(logits.astype(float)).sum()))
+    scored = lm.score(make_docs([(1, text)]), words, network).first()
+    assert abs(scored["log_likelihood"] - total) < 1e-3 * abs(total)
+
+
 def test_rare_words_are_told_apart_by_their_spelling(make_docs):
     parts = [a + b for a in "bdklmnprst" for b in "ae"]
     known = [a + b + c for a in parts for b in parts for c in parts]

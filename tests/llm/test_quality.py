@@ -45,3 +45,20 @@ def test_odd_documents(odd_docs, no_docs):
     kept = quality.keep_good_documents(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == 0
     assert quality.quality_verdicts(no_docs).count() == quality.keep_good_documents(no_docs).count() == 0
+
+
+def test_small_tables_and_small_sources_are_judged(make_docs):
+    rng = random.Random(3)
+
+    def rows(first, n, lang, source, end=""):
+        texts = [" ".join(w + end for w in prose(rng, 150).split()) for _ in range(n)]
+        return [(first + i, t, lang, source, len(t)) for i, t in enumerate(texts)]
+
+    def kept(table):
+        return {r["doc_id"] for r in quality.quality_verdicts(make_docs(table)).where("kept").collect()}
+
+    junk = rows(1000, 15, "en", "web", "$$$")
+    assert kept(rows(0, 135, "en", "web") + junk) == set(range(135))
+    # A small source beside a large one of its language, and a language of its own.
+    small = rows(2000, 5, "en", "forum") + rows(3000, 5, "en", "forum", "$$$") + rows(4000, 3, "xx", None, "$$$")
+    assert kept(rows(0, 400, "en", "web") + small) == {*range(400), *range(2000, 2005)}
