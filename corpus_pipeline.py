@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents its predecessor kept and returns documents
-again; the last one returns training sequences.
+again; the last one returns training sequences.  Extra columns pass through, repeated rows count as copies of one text,
+and an empty table gives an empty result.  NULL and empty texts fail the quality rules; a later stage that is
+given some keeps them.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerflow.llm import mixing, packing, personal_data, quality, simhash
+from lokerflow.llm import credentials, mixing, packing, personal_data, quality, simhash
 from lokerflow.llm.storage import stored
 
 
@@ -24,8 +26,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    return personal_data.mask_personal_data(docs)
+    """Replace personal data and secrets in the texts by their kind.  NULL and empty texts stay as they are."""
+    return personal_data.mask_personal_data(docs, also=credentials.parts_to_mask)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
