@@ -47,6 +47,14 @@ def repair_postings_table(spark: SparkSession, tables_dir: str, root: str | None
     return read_postings(spark, done.postings_path)
 
 
+def update_stored_postings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The postings table written anew with the values of each posting's last scrape."""
+    t = tables(spark, tables_dir)
+    done = repairs.update_postings(t("posting_history"), t("staged_postings"), t("province_geo"),
+                                   root or fresh_path(spark, "updated"))
+    return read_postings(spark, done.postings_path)
+
+
 def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A category for every stored posting, learned from other postings' titles."""
     return categories.suggest_categories(tables(spark, tables_dir)("posting_history"))

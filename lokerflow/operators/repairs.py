@@ -1,4 +1,4 @@
-"""Repairs of the postings table: one row per posting, real provinces, one name per company."""
+"""Repairs of the postings table: one row per posting, present values, real provinces, one name per company."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import broadcast_if_small, shared_dir
 from ..functions import parsing as P
-from ..schemas import POSTING_COLUMNS
+from ..schemas import POSTING_COLUMNS, POSTING_KEY
+from ..sources.tables import write_postings
 from ..sources.versions import write_version
-from .cleaning import attach_geo, latest_per_key
+from .cleaning import attach_geo, finish_postings, latest_per_key, nulls_from_tokens, parse_staged
 
 
 def company_name_variants(postings: DataFrame) -> DataFrame:
@@ -55,6 +57,11 @@ class Repaired:
     removed_path: str
 
 
+def _write_table(postings: DataFrame, root: str) -> str:
+    """A new version of the whole table, in its date partitions."""
+    return write_version(postings.sparkSession, root, "postings", lambda path: write_postings(postings, path))
+
+
 def repair_postings(postings: DataFrame, geo: DataFrame, root: str) -> Repaired:
     """Write the table anew with one row per posting and the present coordinates.
 
@@ -63,10 +70,53 @@ def repair_postings(postings: DataFrame, geo: DataFrame, root: str) -> Repaired:
     old table is left as it is, whatever happens on the way.
     """
     spark = postings.sparkSession
+    shared_dir(spark)
     rows = postings.select(*POSTING_COLUMNS)
-    kept = latest_per_key(rows).select(*POSTING_COLUMNS)
+    kept = latest_per_key(rows).select(*POSTING_COLUMNS).checkpoint(eager=True)
     placed = (attach_geo(kept, geo).withColumn("lat", P.default_coordinate("geo_lat"))
               .withColumn("long", P.default_coordinate("geo_long")).select(*POSTING_COLUMNS))
     removed = write_version(spark, root, "removed", rows.exceptAll(kept).write.parquet)
-    dated = placed.repartition("posting_date").write.partitionBy("posting_date")
-    return Repaired(write_version(spark, root, "postings", dated.parquet), removed)
+    return Repaired(_write_table(placed, root), removed)
+
+
+@dataclass
+class Updated:
+    postings_path: str
+    replaced_path: str
+
+
+def newest_scrapes(staged: DataFrame, geo: DataFrame) -> DataFrame:
+    """Postings rows made from each pair's last scrape; ``posting_date`` is the day of that scrape.
+
+    Noise, rows without a title or company and unreadable scrape times are left out.
+    """
+    rows = nulls_from_tokens(staged).where("job_titles IS NOT NULL AND company IS NOT NULL")
+    parsed = parse_staged(rows).where("NOT is_noise").withColumn("scraped", P.scrape_timestamp("scraped_at")).where(
+        "scraped IS NOT NULL")
+    newest = latest_per_key(parsed, order="scraped", carry=[
+        "scraped", "type_work", "city", "prov", "category", "min_salary", "max_salary", "avg_salary", "cleaned"])
+    return finish_postings(attach_geo(newest.withColumn("posting_date", F.to_date("scraped")), geo))
+
+
+def update_postings(postings: DataFrame, staged: DataFrame, geo: DataFrame, root: str) -> Updated:
+    """Write the table anew with the values of each posting's last scrape, where that is later than its date.
+
+    Title, company and date of a posting stay, and so do postings that were not scraped again; rows are neither added
+    nor lost.  The new table, in its date partitions, and the old form of every changed row are
+    new versions under ``root``.  The old table is left as it is, so a run that stops half-way does no harm, and a second
+    run over the same staging changes nothing.
+    """
+    spark = postings.sparkSession
+    shared_dir(spark)
+    fixed = [*POSTING_KEY, "posting_date"]
+    values = [c for c in POSTING_COLUMNS if c not in fixed]
+    known = postings.select(*POSTING_KEY).distinct()
+    scraped = newest_scrapes(staged, geo).join(known, POSTING_KEY, "left_semi").select(
+        *POSTING_KEY, F.col("posting_date").alias("seen"), F.struct(*values).alias("new")).checkpoint(eager=True)
+    later = F.col("posting_date").isNull() | (F.col("seen") > F.col("posting_date"))
+    both = postings.select(*POSTING_COLUMNS).join(broadcast_if_small(scraped), POSTING_KEY, "left").withColumn(
+        "changes", F.coalesce(F.col("seen").isNotNull() & later & ~F.col("new").eqNullSafe(F.struct(*values)), F.lit(False)))
+    replaced = write_version(spark, root, "replaced", both.where("changes").select(*POSTING_COLUMNS).write.parquet)
+    updated = both.select(*[F.when(F.col("changes"), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in values
+                            else F.col(c) for c in POSTING_COLUMNS])
+    return Updated(_write_table(updated, root), replaced)

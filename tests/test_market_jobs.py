@@ -78,6 +78,42 @@ def test_repaired_table_holds_each_posting_once(spark, folder, tmp_path):
     assert after.groupBy("prov").agg({"lat": "min", "*": "count"}).count() == after.select("prov", "lat", "long").distinct().count()
 
 
+def test_stored_postings_take_their_last_scrape(spark, folder, tmp_path):
+    """Every row against all scrapes of its pair, in plain Python; a second run changes nothing."""
+    from lokerflow.operators import cleaning as C, repairs
+    from lokerflow.schemas import POSTING_COLUMNS
+    history, staged, geo = (stored(spark, folder, n) for n in ("posting_history", "staged_postings", "province_geo"))
+    parsed = C.parse_staged(C.nulls_from_tokens(staged)).where("NOT is_noise").withColumn(
+        "posting_date", market.P.scrape_timestamp("scraped_at"))  # keeps the time through the last step
+    scrapes = defaultdict(list)
+    for r in C.finish_postings(C.attach_geo(parsed, geo)).collect():
+        if r["posting_date"] and r["job_titles"] is not None and r["company"] is not None:
+            scrapes[r["job_titles"], r["company"]].append(r)
+    fixed = ("job_titles", "company", "posting_date")
+
+    def options(row):
+        """What a stored row may become."""
+        some = scrapes.get((row["job_titles"], row["company"]), [])
+        last = max((r["posting_date"] for r in some), default=None)
+        if last is None or (row["posting_date"] and last.date() <= row["posting_date"]):
+            return {tuple(row)}
+        return {tuple(row[c] if c in fixed else r[c] for c in POSTING_COLUMNS) for r in some if r["posting_date"] == last}
+
+    before = history.select(*POSTING_COLUMNS)
+    done = repairs.update_postings(before, staged, geo, str(tmp_path))
+    after = M.read_postings(spark, done.postings_path)
+    left = Counter(map(tuple, after.collect()))
+    changed = 0
+    for row in before.collect():
+        new = next(o for o in options(row) if left[o])
+        left[new] -= 1
+        changed += new != tuple(row)
+    assert not +left and changed == spark.read.parquet(done.replaced_path).count()
+    assert changed or folder.endswith("sf0.001")
+    again = repairs.update_postings(after, staged, geo, str(tmp_path))
+    assert spark.read.parquet(again.replaced_path).isEmpty()
+
+
 def test_suggested_categories(spark):
     folder = os.path.join(data_root(), "sf0.01")
     rows = M.suggest_categories(spark, folder).collect()
