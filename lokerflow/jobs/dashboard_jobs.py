@@ -12,7 +12,7 @@ from .common import TOKENS_SQL, tables
 def dashboard_reports(spark: SparkSession, tables_dir: str, sel: Selection = EVERYTHING) -> DataFrame:
     """Every dashboard figure of a selection as one long table, one row per figure.
 
-    ``report`` names one of the 19 reports, ``keys`` its row (a JSON object) and
+    ``report`` names one of the 22 reports, ``keys`` its row (a JSON object) and
     ``figure`` its column; numbers are in ``value``, texts in ``label``.  Use
     :func:`lokerflow.plans.dashboard.dashboard_reports` for the report tables.
     """

@@ -52,9 +52,14 @@ def _member(c: str, values: Sequence[str] | None, tokens=NA_TOKENS) -> Column:
     return col.isin(keep) if keep else F.lit(False)
 
 
+def is_selected(sel: Selection) -> Column:
+    """Whether a stored row passes the province and category choices."""
+    return _member("prov", sel.provinces) & _member("classification", sel.classifications)
+
+
 def selected_rows(postings: DataFrame, sel: Selection = EVERYTHING) -> DataFrame:
     """Rows passing the province and category choices (salary not applied)."""
-    rows = postings.where(_member("prov", sel.provinces) & _member("classification", sel.classifications))
+    rows = postings.where(is_selected(sel))
     return nulls_from_tokens(rows.select(*POSTING_COLUMNS))
 
 

@@ -44,6 +44,7 @@ GRAINS = {
 
 # Key columns of the reports that have several rows; all others hold figures.
 REPORT_KEYS = {
+    "report_facets": ["facet", "value"],
     "count_by_province": ["prov"],
     "province_map": ["prov", "lat", "long"],
     "daily_postings": ["posting_date"],
@@ -91,13 +92,29 @@ def report_cube(rows: DataFrame) -> DataFrame:
                        "n_salaries", "min_salary", "max_salary")
 
 
+def choice_cube(postings: DataFrame) -> DataFrame:
+    """The salary range of every province and category of the whole table, which the choices are made from."""
+    return postings.groupBy("prov", "classification").agg(F.min("avg_salary").alias("lo"), F.max("avg_salary").alias("hi"))
+
+
 @dataclass
 class Dashboard:
     cube: DataFrame
+    choices: DataFrame
+    sel: Selection = EVERYTHING
 
     def grain(self, name: str) -> DataFrame:
         return self.cube.where(F.col("grain") == name)
 
+    def has_rows(self) -> DataFrame:
+        """Whether the province and category choice leaves any posting."""
+        return R.has_rows(self.choices.where(R.is_selected(self.sel)))
+
+    def salary_bounds(self) -> DataFrame:
+        """The salaries of the province and category choice, between which a range can be chosen."""
+        return self.choices.where(R.is_selected(self.sel)).agg(
+            F.min("lo").cast("int").alias("lo"), F.max("hi").cast("int").alias("hi"))
+
     def _mean(self) -> Column:
         return (F.col("salary_sum") / F.col("n_salaries")).alias("avg_salary")
 
@@ -162,7 +179,8 @@ class Dashboard:
 
         ``keys`` is a JSON object with the row's key columns, empty for reports
         of one row; ``figure`` names a column of the report, whose number is in
-        ``value`` and whose text is in ``label``.
+        ``value`` and whose text is in ``label``.  Reports of keys only, like the choices
+        offered, have the figure ``offered``.
         """
         parts = []
         for report, table in self.tables().items():
@@ -172,6 +190,7 @@ class Dashboard:
                               (F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None))
                               .cast("double").alias("value"), F.col(f.name).cast("string").alias("label"))
                      for f in table.schema.fields if f.name not in keys]
+            cells = cells or [F.struct(F.lit("offered").alias("figure"), F.lit(1.0).alias("value"), F.lit("true").alias("label"))]
             parts.append(table.select(F.lit(report).alias("report"), key.alias("keys"),
                                       F.explode(F.array(*cells)).alias("cell")).select("report", "keys", "cell.*"))
         return reduce(DataFrame.unionByName, parts)
@@ -179,6 +198,9 @@ class Dashboard:
     def tables(self) -> dict[str, DataFrame]:
         daily = self.daily_postings()
         return {
+            "report_facets": R.facet_values(self.choices),
+            "report_has_rows": self.has_rows(),
+            "salary_bounds": self.salary_bounds(),
             "kpi_summary": self.kpi_summary(),
             "kpi_labels": R.kpi_labels(self.kpi_summary()),
             "count_by_province": self.count_by_province(),
@@ -202,12 +224,12 @@ class Dashboard:
 
 
 def dashboard_reports(postings: DataFrame, sel: Selection = EVERYTHING, materialize: bool = True) -> Dashboard:
-    """Every report of a selection from one pass over the postings table."""
-    cube = report_cube(R.report_rows(postings, sel))
+    """Every report of a selection from one pass over the postings table, and the choices from another over three columns."""
+    cube, choices = report_cube(R.report_rows(postings, sel)), choice_cube(postings)
     if materialize:
         shared_dir(postings.sparkSession)
-        cube = cube.checkpoint(eager=True)
-    return Dashboard(cube)
+        cube, choices = cube.checkpoint(eager=True), choices.checkpoint(eager=True)
+    return Dashboard(cube, choices, sel)
 
 
 # ---------------------------------------------------------------------------

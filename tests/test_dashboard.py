@@ -13,7 +13,7 @@ from lokerflow.jobs import report_jobs as J
 from lokerflow.operators.reports import Selection, classification_trend_wide
 from lokerflow.plans.dashboard import REPORT_KEYS, dashboard_reports
 
-SINGLE = ["kpi_summary", "kpi_labels", "count_by_province", "province_map", "map_center",
+SINGLE = ["report_facets", "report_has_rows", "salary_bounds", "kpi_summary", "kpi_labels", "count_by_province", "province_map", "map_center",
           "daily_postings", "distinct_daily_totals", "peak_posting_day", "daily_by_classification",
           "work_type_share", "count_by_classification", "count_by_company",
           "count_by_province_classification", "mean_salary_by_company", "mean_salary_by_province",
@@ -31,6 +31,14 @@ def test_dashboard_tables_equal_single_reports(spark, folder):
         assert_same_rows(rows_of_spark(board[name]), want, name)
 
 
+def test_choices_follow_the_selection(spark, sf_mid):
+    postings = spark.read.parquet(os.path.join(sf_mid, "posting_history.parquet"))
+    for sel in (Selection(provinces=["DKI JAKARTA"], salary_lo=5_000_000), Selection(provinces=["NOWHERE"])):
+        board = dashboard_reports(postings, sel)
+        for name, table in (("report_has_rows", board.has_rows()), ("salary_bounds", board.salary_bounds())):
+            assert table.collect() == getattr(J, name)(spark, sf_mid, sel).collect()
+
+
 def test_long_table_holds_every_figure(spark, sf_small):
     found = {(r["report"], r["keys"], r["figure"]): (r["value"], r["label"])
              for r in D.dashboard_reports(spark, sf_small).collect()}
@@ -39,6 +47,7 @@ def test_long_table_holds_every_figure(spark, sf_small):
         for row in getattr(J, name)(spark, sf_small).collect():
             cells = row.asDict()
             keys = {k: cells.pop(k) for k in REPORT_KEYS.get(name, [])}
+            cells = {c: "true" if v is True else v for c, v in cells.items()} or {"offered": 1.0}
             match = [v for k, v in found.items() if k[0] == name and same_keys(json.loads(k[1]), keys)
                      and (figure := cells.get(k[2], found)) is not found
                      and (v[1] == str(figure) if isinstance(figure, (str, dt.date)) else v[0] == pytest.approx(figure))]
