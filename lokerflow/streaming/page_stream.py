@@ -11,6 +11,7 @@ writes each posting exactly once across restarts.
 Nothing complete is ever dropped from the join state, so a card waits for its
 detail page however late it arrives.  Pages that lack a required field, among
 them all listing pages, can never become postings and stay out of the state.
+:mod:`waiting_pages` bounds the state by time instead.
 """
 
 from __future__ import annotations
@@ -34,16 +35,24 @@ def pages_stream(spark: SparkSession, source_path: str, files_per_batch: int | N
     return reader.parquet(source_path).select("page_id", "url", "html")
 
 
+def card_links_of(pages: DataFrame, keyword: str = "", host: str = DEFAULT_HOST) -> DataFrame:
+    """Links of the job cards on the listing pages of a pages stream."""
+    listings = pages.where((F.col("url") == F.lit(X.listing_url(keyword, host))) & F.col("html").isNotNull())
+    return X.card_links(listings.select("page_id", "url", "html")
+                        .mapInPandas(html_parse.card_batches, X.CARD_SCHEMA)) \
+        .select(F.col("page_id").alias("card_page_id"), "pos", "link")
+
+
+def complete_details_of(pages: DataFrame) -> DataFrame:
+    """Fields and URL of the pages that hold all required fields."""
+    return X.with_qualifications(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html").mapInPandas(
+        html_parse.detail_url_batches, DETAIL_URL_SCHEMA)).dropna(subset=X.REQUIRED_FIELDS)
+
+
 def streaming_postings(cards_src: DataFrame, details_src: DataFrame, scraped_at: str,
                        keyword: str = "", host: str = DEFAULT_HOST) -> DataFrame:
     """Complete postings of a pages stream, as raw batch rows."""
-    listings = cards_src.where((F.col("url") == F.lit(X.listing_url(keyword, host))) & F.col("html").isNotNull())
-    details_in = details_src.where(F.col("html").isNotNull())
-    links = X.card_links(listings.select("page_id", "url", "html")
-                         .mapInPandas(html_parse.card_batches, X.CARD_SCHEMA)) \
-        .select(F.col("page_id").alias("card_page_id"), "pos", "link")
-    details = X.with_qualifications(details_in.select("page_id", "url", "html").mapInPandas(
-        html_parse.detail_url_batches, DETAIL_URL_SCHEMA)).dropna(subset=X.REQUIRED_FIELDS)
+    links, details = card_links_of(cards_src, keyword, host), complete_details_of(details_src)
     paired = links.join(details, links["link"] == details["url"], "inner")
     return X.complete_postings(paired, F.lit(scraped_at))
 
