@@ -12,10 +12,12 @@ import inspect
 import sys
 
 from .jobs import (
-    audit_jobs, dashboard_jobs, extract_jobs, load_jobs, recommender_jobs, report_jobs, staging_jobs,
+    audit_jobs, dashboard_jobs, extract_jobs, load_jobs, lookalike_jobs, market_jobs, recommender_jobs, report_jobs,
+    staging_jobs,
 )
 
-MODULES = [extract_jobs, staging_jobs, load_jobs, audit_jobs, report_jobs, dashboard_jobs, recommender_jobs]
+MODULES = [extract_jobs, staging_jobs, load_jobs, audit_jobs, report_jobs, dashboard_jobs, market_jobs, lookalike_jobs,
+           recommender_jobs]
 
 
 def catalogue() -> dict:
