@@ -47,7 +47,7 @@ def route(capacity: dict[str, int], targets: dict, max_uses: int = MAX_USES) ->
     """Words to take from each pattern (a JSON list of sources) so that every source meets its target."""
     graph = FlowGraph()
     uses = {}
-    for pattern, words in capacity.items():
+    for pattern, words in sorted(capacity.items()):
         uses[pattern] = [graph.add("words", ("pattern", pattern), words, USE_COSTS[i]) for i in range(max_uses)]
         for source in json.loads(pattern):
             graph.add(("pattern", pattern), ("source", source), words * max_uses)
