@@ -5,6 +5,8 @@ sequences are ordered by the room they have left and carry two bitmaps: the
 sources and the duplicate clusters they hold.  A piece goes to the tightest
 sequence with enough room that has no copy of it and not too much of its source;
 the search moves on to the next roomier sequence until one is compatible.
+Where too few sources are left to fill the sequences, the rest is packed again
+without regard to sources; copies stay apart always.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from .storage import stored
 from .text import WORD, map_texts
 
 CAPACITY = 2048
-# Pieces of one source that a sequence may hold.
-PER_SOURCE = 3
+# Share of a sequence that several pieces of one source may fill.
+SOURCE_SHARE = 0.5
+# Sequences filled less than this are packed again when sources run out.
+WELL_FILLED = 0.95
 # Pieces packed together in one task; sequences never span two such groups.
 GROUP_PIECES = 4096
 PIECES_SCHEMA = "pieces array<struct<piece:int,start:int,end:int,n_words:int>>"
@@ -45,37 +49,63 @@ def cut(text: str, capacity: int) -> list[tuple[int, int, int, int]]:
             for i in range(0, n, capacity)]
 
 
-def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int = CAPACITY,
-             per_source: int = PER_SOURCE) -> list[int]:
-    """Number of the sequence for each piece, largest pieces first."""
-    source_bits = {s: ((1 << per_source) - 1) << (i * per_source) for i, s in enumerate(dict.fromkeys(sources))}
-    cluster_bits = {c: 1 << i for i, c in enumerate(dict.fromkeys(clusters))}
+def _fill(order: list[int], sizes: list[int], sources: list[int], clusters: list[int], capacity: int,
+          source_words: int) -> list[list[int]]:
+    """Put the pieces into sequences in the given order; sources and clusters are numbers, used as bits."""
     room: list[tuple[int, int]] = []  # (words left, sequence), ascending
+    held: list[list[int]] = []
     held_sources: list[int] = []
     held_clusters: list[int] = []
-    chosen = [0] * len(sizes)
-    for piece in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        allowed, cluster = source_bits[sources[piece]], cluster_bits[clusters[piece]]
-        for at in range(bisect_left(room, (sizes[piece], -1)), len(room)):
+    words: dict[tuple[int, int], int] = {}  # of a source in a sequence
+    for piece in order:
+        size, source, cluster = sizes[piece], sources[piece], 1 << clusters[piece]
+        for at in range(bisect_left(room, (size, -1)), len(room)):
             target = room[at][1]
-            if not held_clusters[target] & cluster and held_sources[target] & allowed != allowed:
+            if not held_clusters[target] & cluster and (
+                    not held_sources[target] >> source & 1 or words[target, source] + size <= source_words):
                 left = room.pop(at)[0]
                 break
         else:
-            target, left = len(held_sources), capacity
+            target, left = len(held), capacity
+            held.append([])
             held_sources.append(0)
             held_clusters.append(0)
-        free = allowed & ~held_sources[target]
-        held_sources[target] |= free & -free
+        held[target].append(piece)
+        held_sources[target] |= 1 << source
         held_clusters[target] |= cluster
-        if left > sizes[piece]:
-            insort(room, (left - sizes[piece], target))
-        chosen[piece] = target
+        words[target, source] = words.get((target, source), 0) + size
+        if left > size:
+            insort(room, (left - size, target))
+    return held
+
+
+def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int = CAPACITY,
+             source_share: float = SOURCE_SHARE) -> list[int]:
+    """Number of the sequence for each piece, largest pieces first.
+
+    Sequences that the limit on sources leaves poorly filled are taken apart and
+    packed without it, if that takes fewer of them.
+    """
+    numbers = [{x: i for i, x in enumerate(dict.fromkeys(xs))} for xs in (sources, clusters)]
+    bits = [numbers[0][x] for x in sources], [numbers[1][x] for x in clusters]
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    held = _fill(order, sizes, *bits, capacity, int(capacity * source_share))
+    full, poor = [], []
+    for pieces in held:
+        (full if sum(sizes[i] for i in pieces) >= WELL_FILLED * capacity else poor).append(pieces)
+    left = {i for pieces in poor for i in pieces}
+    again = _fill([i for i in order if i in left], sizes, *bits, capacity, capacity)
+    if len(again) < len(poor):
+        held = full + again
+    chosen = [0] * len(sizes)
+    for sequence, pieces in enumerate(held):
+        for i in pieces:
+            chosen[i] = sequence
     return chosen
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
-         cluster: Column | None = None, capacity: int = CAPACITY, per_source: int = PER_SOURCE,
+         cluster: Column | None = None, capacity: int = CAPACITY, source_share: float = SOURCE_SHARE,
          group_pieces: int = GROUP_PIECES, with_text: bool = True, merged: DataFrame | None = None) -> DataFrame:
     """Training sequences, one row per piece: sequence, position in it, document, piece and its bounds.
 
@@ -102,7 +132,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: st
         part = part.sort_values("number", ignore_index=True)
         sources = part["source"].astype(object).where(part["source"].notna(), None)
         part["sequence"] = best_fit(part["n_words"].tolist(), sources.tolist(), part["cluster"].tolist(),
-                                    capacity, per_source)
+                                    capacity, source_share)
         part["sequence"] += part["group"].astype("int64") * (1 << 32)
         part["position"] = part.groupby("sequence").cumcount().astype("int32")
         return part[names]
