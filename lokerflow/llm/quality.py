@@ -27,6 +27,9 @@ STATS_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long
 FLOORS = [0.10, 0.08, 0.06, 0.05, 0.15, 0.15]
 # Share of the vectors that the estimate rests on, and steps towards it.
 CORE_SHARE, STEPS = 0.75, 6
+# Quantiles of the statistics at which the search for the most compact share starts, and
+# steps after which only the start with the smallest determinant goes on.
+STARTS, TRIAL_STEPS = [0.5, 0.25, 0.75], 2
 # Groups with fewer rows are judged by the estimate of their whole language, or of all languages.
 LEAST_ROWS = 200
 # Words at which a document's distance counts half: short texts scatter by chance.
@@ -106,24 +109,27 @@ def _distance() -> Column:
 
 
 def _estimate(parts):
-    """Centre and inverse covariance of each group from its sums."""
+    """Centre, inverse covariance and log-determinant of the covariance for each group and start, from their sums."""
     p = len(FEATURES)
     floor = np.diag(np.square(FLOORS))
     for part in parts:
-        centres, precisions = [], []
+        centres, precisions, sizes = [], [], []
         for n, sums, products in zip(part["n"], part["sums"], part["products"]):
             centre = np.asarray(sums) / n
             spread = np.asarray(products).reshape(p, p) / n - np.outer(centre, centre)
             centres.append(centre.tolist())
             precisions.append(np.linalg.inv(spread + floor).ravel().tolist())
-        yield pd.DataFrame({"stratum": part["stratum"], "centre": centres, "precision": precisions})
+            sizes.append(float(np.linalg.slogdet(spread + floor)[1]))
+        yield pd.DataFrame({"stratum": part["stratum"], "start": part["start"], "log_det": sizes,
+                            "centre": centres, "precision": precisions})
 
 
 def _fit(core: DataFrame) -> DataFrame:
     sums = F.array(*[F.sum(f) for f in FEATURES])
     products = F.array(*[F.sum(F.col(f) * F.col(g)) for f in FEATURES for g in FEATURES])
-    return (core.groupBy("stratum").agg(F.count("*").alias("n"), sums.alias("sums"), products.alias("products"))
-            .mapInPandas(_estimate, "stratum string, centre array<double>, precision array<double>"))
+    return (core.groupBy("stratum", "start").agg(F.count("*").alias("n"), sums.alias("sums"), products.alias("products"))
+            .mapInPandas(_estimate, "stratum string, start int, log_det double, centre array<double>, "
+                         "precision array<double>"))
 
 
 def strata(stats: DataFrame, least_rows: int = LEAST_ROWS) -> DataFrame:
@@ -148,8 +154,10 @@ def strata(stats: DataFrame, least_rows: int = LEAST_ROWS) -> DataFrame:
 def outlier_model(stats: DataFrame) -> DataFrame:
     """Centre, inverse covariance and distance limit for each language and source.
 
-    Starts from the coordinate-wise medians, then repeats concentration steps:
-    keep the nearest share of each group, estimate anew.  Each step is two
+    Starts from the coordinate-wise medians and quartiles, then repeats
+    concentration steps: keep the nearest share of each group, estimate anew.
+    After the first steps, the start with the smallest determinant goes on
+    alone.  Each step is two
     aggregations over the narrow statistics, pre-aggregated in every task, so
     a group may hold any share of the rows.
     """
@@ -157,15 +165,20 @@ def outlier_model(stats: DataFrame) -> DataFrame:
     same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
     taught = groups.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.explode("teaches").alias("stratum"))
     rows = stats.where("not base_failed").join(taught, same).select("stratum", *FEATURES)
-    start = F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES])
+    quantiles = [F.percentile_approx(f, STARTS, 1000) for f in FEATURES]
+    starts = F.array(*[F.array(*[q[i] for q in quantiles]) for i in range(len(STARTS))])
     flat = np.diag(1 / np.square(FLOORS)).ravel().tolist()
-    model = rows.groupBy("stratum").agg(start.alias("centre")).withColumn("precision", F.array(*map(F.lit, flat)))
-    for _ in range(STEPS):
+    model = (rows.groupBy("stratum").agg(starts.alias("starts"))
+             .select("stratum", F.posexplode("starts").alias("start", "centre"), F.array(*map(F.lit, flat)).alias("precision")))
+    for step in range(1, STEPS + 1):
         far = rows.join(stored(model, "outlier-model"), "stratum").withColumn("distance", _distance())
-        reach = far.groupBy("stratum").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach"))
-        core = far.join(stored(reach, "outlier-reach"), "stratum").where("distance <= reach")
+        reach = far.groupBy("stratum", "start").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach"))
+        core = far.join(stored(reach, "outlier-reach"), ["stratum", "start"]).where("distance <= reach")
         model = _fit(core)
-    model = stored(model, "outlier-model")
+        if step == TRIAL_STEPS:
+            best = F.min_by(F.struct("start", "centre", "precision"), F.struct("log_det", "start"))
+            model = model.groupBy("stratum").agg(best.alias("best")).select("stratum", "best.*")
+    model = stored(model.select("stratum", "centre", "precision"), "outlier-model")
     far = rows.join(model, "stratum").withColumn("distance", _distance())
     p = len(FEATURES)
     scale = F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / _chi2_point(0.0, p))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from lokerflow.llm import quality
 
 SYLLABLES = ["the", "an", "re", "tion", "er", "in", "ou", "st", "ble", "and"]
@@ -62,3 +64,35 @@ def test_small_tables_and_small_sources_are_judged(make_docs):
     # A small source beside a large one of its language, and a language of its own.
     small = rows(2000, 5, "en", "forum") + rows(3000, 5, "en", "forum", "$$$") + rows(4000, 3, "xx", None, "$$$")
     assert kept(rows(0, 400, "en", "web") + small) == {*range(400), *range(2000, 2005)}
+
+
+def plain_outliers(texts, tries=100):
+    """Verdicts by the most compact share that many random starts find."""
+    rows = [quality.text_statistics(t) for t in texts]
+    n_words, x = np.array([r[0] for r in rows]), np.array([r[5:] for r in rows])
+    rng, floor, best = np.random.default_rng(1), np.diag(np.square(quality.FLOORS)), None
+
+    def distances(core):
+        spread = np.cov(x[core].T, bias=True) + floor
+        d = x - x[core].mean(axis=0)
+        return np.linalg.slogdet(spread)[1], np.einsum("ij,jk,ik->i", d, np.linalg.inv(spread), d)
+
+    for _ in range(tries):
+        core = rng.choice(len(x), 8, replace=False)
+        for _ in range(30):
+            size, far = distances(core)
+            core = np.argsort(far, kind="stable")[:int(np.ceil(quality.CORE_SHARE * len(x)))]
+        size, far = distances(core)
+        best = min(best or (size, far), (size, far), key=lambda b: b[0])
+    middle, limit = (quality._chi2_point(z, x.shape[1]) for z in (0.0, quality.CUTOFF))
+    scale = max(1.0, np.quantile(best[1], 0.5, method="inverted_cdf") / middle)
+    return best[1] * n_words / (n_words + quality.HALF_WEIGHT_WORDS) <= scale * limit
+
+
+def test_verdicts_equal_those_of_many_random_starts(make_docs):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(20, 300)) for _ in range(230)]
+    texts += [" ".join(w + "$" * rng.randint(0, 3) for w in prose(rng, 150).split()) for _ in range(40)]
+    texts += [prose(rng, 150).upper() for _ in range(30)]
+    found = {r["doc_id"]: r["kept"] for r in quality.quality_verdicts(make_docs(list(enumerate(texts)))).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_outliers(texts).tolist()
