@@ -46,3 +46,44 @@ def test_records_have_the_standard_layout(spark):
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
     assert head.startswith(b"WARC/1.1\r\n") and fields[b"WARC-Type"] == b"response"
     assert block[int(fields[b"Content-Length"]):] == b"\r\n\r\n"
+
+
+PICTURE = b"\x89PNG\r\n\x1a\n\xff\xfe\x00" * 20
+
+
+def record(kind, name, block, content_type="application/http; msgtype=response", **fields):
+    lines = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <urn:uuid:" + name + b">",
+             b"WARC-Date: 2020-02-03T04:05:06Z", b"Content-Type: " + content_type.encode()]
+    lines += [k.replace("_", "-").encode() + b": " + v for k, v in fields.items()]
+    return b"\r\n".join([*lines, b"content-length: %d" % len(block), b"", block, b"", b""])
+
+
+def test_archive_of_other_origin_keeps_its_revisits(spark, tmp_path):
+    # A small archive written by hand for this test.
+    head, other = b"HTTP/1.0 200 Fine\r\nServer: x\r\nContent-Type: image/png\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n"
+    inner = b"text\r\n\r\n" + record(b"response", b"inner", other + b"not a record") + b"end"
+    records = [
+        record(b"warcinfo", b"info", b"software: hand", "application/warc-fields"),
+        record(b"response", b"b", head + PICTURE, WARC_Payload_Digest=b"sha1:PICTURE", WARC_Target_URI=b"http://example.org/b"),
+        record(b"response", b"a", other + PICTURE),
+        record(b"response", b"c", other + inner),
+        record(b"revisit", b"d", head, WARC_Refers_To=b"<urn:uuid:b>"),
+        record(b"revisit", b"e", b"", WARC_Payload_Digest=b"sha1:PICTURE"),
+        record(b"revisit", b"f", head, WARC_Refers_To=b"<urn:uuid:gone>", WARC_Payload_Digest=b"sha1:GONE"),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "in" / "second.warc").write_bytes(record(b"response", b"g", other + b"short"))
+    read = {r["page_id"][9:]: r for r in warc.read_records(spark, str(tmp_path / "in")).collect()}
+    assert {k: bytes(r["payload"]) for k, r in read.items()} == {
+        "info": b"software: hand", "a": PICTURE, "b": PICTURE, "c": inner, "d": b"", "e": b"", "f": b"", "g": b"short"}
+
+    found = {r["page_id"][9:]: r for r in warc.read_records(spark, warc.deduplicate_archive(spark, str(tmp_path / "in"))).collect()}
+    picture, holder = "sha256:" + hashlib.sha256(PICTURE).hexdigest(), "urn:uuid:a"
+    assert {k: (r["record_type"], r["refers_to"]) for k, r in found.items()} == {
+        "info": ("warcinfo", None), "a": ("response", None), "b": ("revisit", holder), "c": ("response", None),
+        "d": ("revisit", holder), "e": ("revisit", holder), "f": ("revisit", "urn:uuid:gone"), "g": ("response", None)}
+    assert [found[k]["stated_digest"] for k in "abdef"] == [picture] * 4 + ["sha1:GONE"]
+    assert bytes(found["a"]["payload"]) == PICTURE and bytes(found["c"]["payload"]) == inner
+    assert bytes(found["b"]["http_head"]) == head and found["b"]["url"] == "http://example.org/b"
+    assert {r["date"] for r in found.values()} == {"2020-02-03T04:05:06Z"}
