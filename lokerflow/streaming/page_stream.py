@@ -39,13 +39,13 @@ def card_links_of(pages: DataFrame, keyword: str = "", host: str = DEFAULT_HOST)
     """Links of the job cards on the listing pages of a pages stream."""
     listings = pages.where((F.col("url") == F.lit(X.listing_url(keyword, host))) & F.col("html").isNotNull())
     return X.card_links(listings.select("page_id", "url", "html")
-                        .mapInPandas(html_parse.card_batches, X.CARD_SCHEMA)) \
+                        .mapInArrow(html_parse.card_batches, X.CARD_SCHEMA)) \
         .select(F.col("page_id").alias("card_page_id"), "pos", "link")
 
 
 def complete_details_of(pages: DataFrame) -> DataFrame:
     """Fields and URL of the pages that hold all required fields."""
-    return X.with_qualifications(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html").mapInPandas(
+    return X.with_qualifications(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html").mapInArrow(
         html_parse.detail_url_batches, DETAIL_URL_SCHEMA)).dropna(subset=X.REQUIRED_FIELDS)
 
 
