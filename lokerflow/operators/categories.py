@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import broadcast_if_small, shared_dir
 from ..schemas import POSTING_KEY
 
 SMOOTHING = 0.1
@@ -32,20 +33,22 @@ def suggest_categories(postings: DataFrame) -> DataFrame:
     its own pair are taken out of all counts.  So suggestions can be held against the stored categories.
     Candidates are the categories that share a word with the title;
     titles without a known word get the commonest category.  NULL only when no posting has a category.
+    What is learned per word is small, so it goes to the titles, and a title's candidates are made and ranked where it lies.
     """
+    shared_dir(postings.sparkSession)
     pairs = postings.groupBy(*POSTING_KEY).agg(F.count(F.lit(1)).alias("rows")).select(
         *POSTING_KEY, _title_words("job_titles").alias("words"))
     own = postings.where("classification <> ''").groupBy(*POSTING_KEY, F.col("classification").alias("category")).agg(
         F.count(F.lit(1)).alias("n")).withColumn("words", _title_words("job_titles"))
-    sizes = own.groupBy("category").agg(F.sum("n").alias("size"))
+    sizes = broadcast_if_small(own.groupBy("category").agg(F.sum("n").alias("size")).checkpoint(eager=True))
     vocabulary = pairs.select(F.explode("words").alias("word")).distinct().agg(F.count(F.lit(1))).scalar()
-    counts = own.select("category", "n", F.explode("words").alias("word")).groupBy("word", "category").agg(
-        F.sum("n").alias("count"))
+    counts = broadcast_if_small(own.select("category", "n", F.explode("words").alias("word")).groupBy("word", "category")
+                                .agg(F.sum("n").alias("count")).checkpoint(eager=True))
     total = F.size("words")
 
     # Each distinct set of title words with its categories, best first.
     smoothed = F.log(F.col("count") + F.lit(SMOOTHING))
-    ranked = (pairs.select("words", F.explode("words").alias("word")).distinct().join(counts, "word")
+    ranked = (pairs.select("words").distinct().select("words", F.explode("words").alias("word")).join(counts, "word")
               .groupBy("words", "category").agg(F.sum(smoothed).alias("counts"), F.count(F.lit(1)).alias("matched"))
               .join(sizes, "category")
               .select("words", F.struct(_likelihood(F.col("counts"), F.col("size"), total, F.col("matched"), vocabulary)

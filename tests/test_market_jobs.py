@@ -11,7 +11,7 @@ import pytest
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from conftest import data_root
 from lokerflow.jobs import extract_jobs, market_jobs as M
-from lokerflow.operators import market
+from lokerflow.operators import categories, market
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
@@ -245,3 +245,17 @@ def test_walk_over_several_blocks(spark):
     found = {tuple(r)[:2]: r["score"] for r in walk_shares(table, block=3).collect()}
     assert found == pytest.approx(plain_walk(links)) and ("a", "f") not in found
     assert walk_shares(table.limit(0)).count() == 0
+
+
+def test_few_categories_do_not_gather_the_postings_in_few_tasks(spark):
+    rows = spark.range(2000).selectExpr("concat('job ', id % 50) AS job_titles", "cast(id AS string) AS company",
+                                        "concat('category ', id % 3) AS classification")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to be sent to every task
+        found = categories.suggest_categories(rows)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(category#" not in plan
+    assert found.where("suggested IS NOT NULL").count() == 2000
