@@ -8,8 +8,7 @@ type, day, day x category, province x category).  The result is small
 and each report table is a cheap projection of it.
 
 ``saved_filter_kpis`` refreshes the headline figures of every saved
-selection without pairing selections with posting rows: both sides meet
-in blocks of neighbouring salaries.
+selection from tiles of postings (:mod:`selection_tiles`).
 """
 
 from __future__ import annotations
@@ -21,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ..config import DEFAULT_BROADCAST_ROWS, broadcast_if_small, shared_dir
+from ..config import shared_dir
 from ..functions import parsing as P
 from ..functions.tokens import MARKER_SCALE, NA_TOKENS
 from ..operators import reports as R
 from ..operators.reports import EVERYTHING, Selection
+from ..operators.selection_tiles import selection_figures
 
 DIMENSIONS = ["prov", "lat", "long", "classification", "type_work", "company", "posting_date"]
 
@@ -235,105 +235,32 @@ def dashboard_reports(postings: DataFrame, sel: Selection = EVERYTHING, material
 # ---------------------------------------------------------------------------
 # Saved selections.
 
-# Midpoint salaries are 32-bit integers; level n of the salary blocks joins 2**n of them.
-SALARY_LEVELS = 32
-LEAST_SALARY, SALARIES = -(1 << 31), 1 << 32
-BLOCK = ["prov_key", "category_key", "block"]
-# The block of any salary, known or not.
-ANY_SALARY = -1
-
-
-def _value_key(value: Column) -> Column:
-    return F.concat(F.lit("="), value)
-
-
 def _picked(values: str) -> Column:
-    """Keys of the values a selection picks; '*' stands for all of them."""
-    some = F.array_distinct(F.filter(values, lambda v: v.isNotNull() & ~v.isin(list(NA_TOKENS))))
-    return F.when(F.col(values).isNull(), F.array(F.lit("*"))).otherwise(F.transform(some, _value_key))
-
-
-def _block(level: Column, place: Column) -> Column:
-    """Number of a salary block: its level, then its place among the blocks of that level."""
-    return F.shiftleft(level.cast("long"), SALARY_LEVELS + 1) + place
-
-
-def _range_blocks() -> Column:
-    """The blocks that make up a selection's salary range, at most two per level, and the one for any salary."""
-
-    def bound(name: str, least: int) -> Column:
-        inside = F.greatest(F.lit(LEAST_SALARY - 1), F.least(F.col(name), F.lit(LEAST_SALARY + SALARIES)))
-        return F.when(F.col(name).isNull(), F.lit(least)).otherwise(inside - LEAST_SALARY)
+    """The values a selection picks; NULL stands for all of them."""
+    return F.array_distinct(F.filter(values, lambda v: v.isNotNull() & ~v.isin(list(NA_TOKENS))))
 
-    low, high = F.greatest(bound("salary_lo", 0), F.lit(0)), F.least(bound("salary_hi", SALARIES - 1) + 1, F.lit(SALARIES))
 
-    def at(level: Column) -> Column:
-        width = F.pow(F.lit(2.0), level).cast("long")
-        first, end = F.floor((low + width - 1) / width).cast("long"), F.floor(high / width).cast("long")
-        return F.array(F.when((first < end) & (first % 2 == 1), _block(level, first)),
-                       F.when((first < end) & (end % 2 == 1), _block(level, end - 1)))
-
-    levels = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(SALARY_LEVELS)), at))
-    return F.array_append(F.array_distinct(F.filter(levels, lambda b: b.isNotNull())), F.lit(ANY_SALARY).cast("long"))
-
-
-def _salary_blocks() -> Column:
-    """Every block that holds a row's salary; a row without one is only in the block for any salary."""
-    place = F.col("avg_salary").cast("long") - LEAST_SALARY
-    levels = [_block(F.lit(n), F.shiftright(place, n)) for n in range(SALARY_LEVELS + 1)]
-    anyhow = F.lit(ANY_SALARY).cast("long")
-    return F.when(F.col("avg_salary").isNull(), F.array(anyhow)).otherwise(F.array(anyhow, *levels))
-
-
-def saved_filter_kpis(filters: DataFrame, postings: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def saved_filter_kpis(filters: DataFrame, postings: DataFrame) -> DataFrame:
     """has_rows and the headline figures of every saved selection.
 
-    Postings are added up in blocks of neighbouring salaries per province and
-    category, and per all of them.  A selection reads the few blocks that make
-    up its range, so the work grows with the selections plus the postings, not
-    with their product.  Only blocks that a selection needs are built.  Their
-    companies are bitmaps, which makes the distinct counts exact.
+    Postings are added up by province, category, salary and company first. Selections
+    then meet them in tiles of whole companies, which makes the distinct counts exact
+    and keeps every task's memory within the size of a tile.
     """
     shared_dir(postings.sparkSession)
-    wanted = (filters.select("filter_id", F.explode(_picked("provinces")).alias("prov_key"), "classifications",
-                             _range_blocks().alias("blocks"))
-              .select("filter_id", "prov_key", F.explode(_picked("classifications")).alias("category_key"), "blocks")
-              .select("filter_id", "prov_key", "category_key", F.explode("blocks").alias("block"))).checkpoint(eager=True)
-    needed = broadcast_if_small(wanted.select(*BLOCK).distinct(), max_broadcast_rows)
-
+    selections = filters.select(
+        F.monotonically_increasing_id().alias("selection"), "filter_id", _picked("provinces").alias("provinces"),
+        _picked("classifications").alias("classifications"), F.col("salary_lo").cast("long").alias("salary_lo"),
+        F.col("salary_hi").cast("long").alias("salary_hi")).checkpoint(eager=True)
     cells = R.selected_rows(postings).groupBy("prov", "classification", "avg_salary", "company").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("job_titles").alias("n_titles"),
         F.min("min_salary").alias("min_salary"), F.max("max_salary").alias("max_salary"))
-    companies = (cells.where("company IS NOT NULL").select("company").distinct()
-                 .withColumn("company_no", F.monotonically_increasing_id()).checkpoint(eager=True))
-    figures = ["n_rows", "n_titles", "avg_salary", "min_salary", "max_salary", "company_no"]
-    blocks = (cells.join(companies, "company", "left")
-              .select(*figures, F.explode(F.array(F.lit("*"), _value_key(F.col("prov")))).alias("prov_key"),
-                      "classification", _salary_blocks().alias("blocks"))
-              .select(*figures, "prov_key", "blocks",
-                      F.explode(F.array(F.lit("*"), _value_key(F.col("classification")))).alias("category_key"))
-              .select(*figures, "prov_key", "category_key", F.explode("blocks").alias("block"))
-              .join(needed, BLOCK, "left_semi"))
-
-    sums = blocks.groupBy(*BLOCK).agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_titles").alias("n_titles"),
-        F.sum(F.col("avg_salary").cast("double") * F.col("n_rows")).alias("salaries"),
-        F.min("min_salary").alias("min_salary"), F.max("max_salary").alias("max_salary"))
-    inside = F.col("block") != ANY_SALARY
-    totals = wanted.join(sums, BLOCK).groupBy("filter_id").agg(
-        (F.max("n_rows") > 0).alias("has_rows"), F.sum(F.when(inside, F.col("n_titles"))).alias("total_job_titles"),
-        F.min(F.when(inside, F.col("min_salary"))).alias("min_salary"),
-        F.max(F.when(inside, F.col("max_salary"))).alias("max_salary"),
-        (F.sum(F.when(inside, F.col("salaries"))) / F.sum(F.when(inside, F.col("n_rows")))).alias("avg_salary"))
-
-    held = (blocks.where((F.col("block") != ANY_SALARY) & F.col("company_no").isNotNull())
-            .groupBy(*BLOCK, F.bitmap_bucket_number("company_no").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("company_no")).alias("held")))
-    hired = (wanted.join(held, BLOCK).groupBy("filter_id", "part").agg(F.bitmap_or_agg("held").alias("held"))
-             .groupBy("filter_id").agg(F.sum(F.bitmap_count("held")).alias("total_companies")))
-
-    found = filters.select("filter_id").join(totals, "filter_id", "left").join(hired, "filter_id", "left")
+    totals = selection_figures(selections.drop("filter_id"), cells).groupBy("selection").agg(
+        F.max("has_rows").alias("has_rows"), F.sum("n_titles").alias("total_job_titles"),
+        F.sum("companies").alias("total_companies"), F.min("min_salary").alias("min_salary"),
+        F.max("max_salary").alias("max_salary"),
+        F.try_divide(F.sum("salaries"), F.sum("n_rows")).alias("avg_salary"))
+    found = selections.select("selection", "filter_id").join(totals, "selection", "left")
     return found.select(
         "filter_id",
         F.coalesce("has_rows", F.lit(False)).alias("has_rows"),

@@ -11,6 +11,7 @@ from conftest import data_root
 from lokerflow.jobs import dashboard_jobs as D
 from lokerflow.jobs import report_jobs as J
 from lokerflow.operators.reports import Selection, classification_trend_wide
+from lokerflow.operators.selection_tiles import selection_figures
 from lokerflow.plans.dashboard import REPORT_KEYS, dashboard_reports
 
 SINGLE = ["report_facets", "report_has_rows", "salary_bounds", "kpi_summary", "kpi_labels", "count_by_province", "province_map", "map_center",
@@ -97,3 +98,25 @@ def test_saved_filters_match_brute_force(spark, duck, folder):
     got = rows_of_spark(D.reports_for_saved_filters(spark, tables_dir))
     want = rows_of_duck(duck(tables_dir), D.REPORTS_FOR_SAVED_FILTERS_SQL)
     assert_same_rows(got, want, "reports_for_saved_filters")
+
+
+def test_selections_meet_small_tiles_of_whole_companies(spark):
+    """No task holds more than a tile, and figures add up over the tiles."""
+    rows = [("P" + str(i % 3), "C" + str(i % 2), f"company {i % 50}", 1, i % 2, i % 7 if i % 5 else None, i % 7, 9 + i % 4)
+            for i in range(1000)]
+    cells = spark.createDataFrame(rows, "prov string, classification string, company string, n_rows long, n_titles long, "
+                                        "avg_salary int, min_salary int, max_salary int")
+    asked = {0: (None, None, None, None), 1: (["P0", "P2", "nowhere"], ["C1"], 2, 5), 2: (None, [], None, None), 3: (["P1"], None, 6, 2)}
+    selections = spark.createDataFrame([(i, *a) for i, a in asked.items()], "selection long, provinces array<string>, "
+                                       "classifications array<string>, salary_lo long, salary_hi long")
+    found = selection_figures(selections, cells, tile_rows=100).collect()
+    for i, (provinces, categories, low, high) in asked.items():
+        parts = [r for r in found if r.selection == i]
+        assert len(parts) > 3
+        chosen = [r for r in rows if (provinces is None or r[0] in provinces) and (categories is None or r[1] in categories)]
+        kept = [r for r in chosen if r[5] is not None and (low is None or r[5] >= low) and (high is None or r[5] <= high)]
+        assert any(r.has_rows for r in parts) == bool(chosen)
+        assert [sum(r[c] for r in parts) for c in ("n_rows", "n_titles", "salaries", "companies")] == [
+            len(kept), sum(r[4] for r in kept), sum(r[5] for r in kept), len({r[2] for r in kept})]
+        assert min((r.min_salary for r in parts if r.min_salary is not None), default=None) == min((r[6] for r in kept), default=None)
+        assert max((r.max_salary for r in parts if r.max_salary is not None), default=None) == max((r[7] for r in kept), default=None)
